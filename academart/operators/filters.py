@@ -1,0 +1,35 @@
+"""Row filters with explicit NULL semantics."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def require(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Drop rows holding NULL in any of ``cols``."""
+    return df.na.drop(subset=list(cols))
+
+
+def reject_values(df: DataFrame, sentinels: Mapping[str, Iterable]) -> DataFrame:
+    """Drop rows holding a listed sentinel in the matching column.
+
+    NULL is never a sentinel, so rows with NULL in those columns stay.
+    """
+    cond = F.lit(True)
+    for col, values in sentinels.items():
+        c = F.col(col)
+        cond = cond & (c.isNull() | ~c.isin(*list(values)))
+    return df.filter(cond)
+
+
+def keep_matching(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Keep rows whose whole value matches ``pattern`` (Unicode classes); NULL fails."""
+    return df.filter(F.col(col).rlike(rf"(?U)\A(?:{pattern})\z"))
+
+
+def drop_self_references(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Drop rows whose two ends are equal; a NULL end never counts as equal."""
+    return df.filter(F.coalesce(F.col(a) != F.col(b), F.lit(True)))
