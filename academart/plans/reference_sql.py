@@ -312,3 +312,386 @@ QUERIES.update(
         "warehouse_refresh": PUBLISH_STAR_SCHEMA,
     }
 )
+
+
+# ---------------------------------------------------------------- layers and quality
+
+def _cols(table: str) -> list[tuple[str, bool]]:
+    out = []
+    for spec in _RAW_COLUMNS[table]:
+        name, _, kind = spec.partition(":")
+        out.append((name, not kind))
+    return out
+
+
+_ALL = list(_RAW_COLUMNS)
+
+INGEST_RAW_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST(COALESCE(sum("
+    + " + ".join(f"CASE WHEN {(_tok(c) if text else c)} IS NULL THEN 1 ELSE 0 END" for c, text in _cols(t))
+    + f"), 0) AS BIGINT) AS null_cells FROM {t}"
+    for t in _ALL
+)
+
+CLEAN_ALL_TABLES = with_clean(
+    _ALL,
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS raw_rows, (SELECT count(*) FROM clean_{t}) AS clean_rows"
+        for t in _ALL
+    ),
+)
+
+EXPORT_CLEAN_LAYER_CSV = with_clean(
+    _ALL,
+    "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, (SELECT count(*) FROM clean_{t}) AS rows_written" for t in _ALL),
+)
+
+_WS_CLASS = "[" + "".join(ch for ch in WHITESPACE).replace("'", "''") + "]"
+
+
+def _profile(table: str) -> str:
+    parts = []
+    for c, text in _cols(table):
+        missing = f"({c} IS NULL OR {c} IN {_TOKENS})" if text else f"{c} IS NULL"
+        padded = (
+            f"count(*) FILTER (WHERE NOT {missing} AND regexp_matches({c}, '^{_WS_CLASS}|{_WS_CLASS}$'))"
+            if text else "CAST(0 AS BIGINT)"
+        )
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {missing}) AS missing, "
+            f"{padded} AS padded, count(DISTINCT CASE WHEN NOT {missing} THEN {c} END) AS distinct_values FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_QUALITY_PROFILE = "\nUNION ALL\n".join(_profile(t) for t in _ALL)
+
+_SEM_OK = "regexp_full_match({c}, 'SEM\\p{{Nd}}+')"
+_SHORT_SEM_OK = "regexp_full_match({c}, 'SEM\\p{{Nd}}{{1,2}}')"
+
+_REJECTS = f"""
+SELECT 'attendance_records' AS table_name, 'missing_status' AS reason, (SELECT count(*) FROM raw_attendance_records WHERE Status IS NULL) AS rows
+UNION ALL SELECT 'attendance_records', 'repeated_key', (SELECT count(*) FROM raw_attendance_records WHERE Status IS NOT NULL) - (SELECT count(*) FROM clean_attendance_records)
+UNION ALL SELECT 'classrooms', 'zero_capacity', (SELECT count(*) FROM raw_classrooms WHERE Capacity = 0)
+UNION ALL SELECT 'classrooms', 'duplicate_row', (SELECT count(*) FROM cls0) - (SELECT count(*) FROM clean_classrooms)
+UNION ALL SELECT 'course_prerequisites', 'duplicate_row', (SELECT count(*) FROM raw_course_prerequisites) - (SELECT count(*) FROM (SELECT DISTINCT CourseID, PrerequisiteCourseID FROM raw_course_prerequisites))
+UNION ALL SELECT 'course_prerequisites', 'self_reference', (SELECT count(*) FROM (SELECT DISTINCT CourseID, PrerequisiteCourseID FROM raw_course_prerequisites)) - (SELECT count(*) FROM clean_course_prerequisites)
+UNION ALL SELECT 'courses', 'repeated_key', (SELECT count(*) FROM raw_courses) - (SELECT count(*) FROM clean_courses)
+UNION ALL SELECT 'feedback_responses', 'missing_rating', (SELECT count(*) FROM raw_feedback_responses WHERE Rating IS NULL)
+UNION ALL SELECT 'feedback_responses', 'invalid_semester', (SELECT count(*) FROM raw_feedback_responses WHERE Rating IS NOT NULL AND NOT COALESCE({_SHORT_SEM_OK.format(c=_strip('SemesterID'))}, false))
+UNION ALL SELECT 'feedback_responses', 'duplicate_row', (SELECT count(*) FROM raw_feedback_responses WHERE Rating IS NOT NULL AND COALESCE({_SHORT_SEM_OK.format(c=_strip('SemesterID'))}, false)) - (SELECT count(*) FROM clean_feedback_responses)
+UNION ALL SELECT 'student_course_enrollments', 'invalid_semester', (SELECT count(*) FROM raw_student_course_enrollments WHERE NOT COALESCE({_SEM_OK.format(c=_strip('SemesterID'))}, false))
+UNION ALL SELECT 'student_course_enrollments', 'duplicate_row', (SELECT count(*) FROM raw_student_course_enrollments WHERE COALESCE({_SEM_OK.format(c=_strip('SemesterID'))}, false)) - (SELECT count(*) FROM clean_student_course_enrollments)
+UNION ALL SELECT 'student_dropout_log', 'invalid_semester', (SELECT count(*) FROM raw_student_dropout_log WHERE NOT COALESCE({_SEM_OK.format(c=_strip('LastSemester'))}, false))
+UNION ALL SELECT 'student_dropout_log', 'duplicate_row', (SELECT count(*) FROM raw_student_dropout_log WHERE COALESCE({_SEM_OK.format(c=_strip('LastSemester'))}, false)) - (SELECT count(*) FROM clean_student_dropout_log)
+UNION ALL SELECT 'exam_results', 'duplicate_row', (SELECT count(*) FROM raw_exam_results) - (SELECT count(*) FROM clean_exam_results)
+UNION ALL SELECT 'faculties', 'duplicate_row', (SELECT count(*) FROM raw_faculties) - (SELECT count(*) FROM clean_faculties)
+UNION ALL SELECT 'faculty_course_assignments', 'duplicate_row', (SELECT count(*) FROM raw_faculty_course_assignments) - (SELECT count(*) FROM clean_faculty_course_assignments)
+UNION ALL SELECT 'students', 'duplicate_row', (SELECT count(*) FROM raw_students) - (SELECT count(*) FROM clean_students)"""
+
+REJECTED_ROWS_REPORT = with_clean(
+    [t for t in _ALL if t != "semesters"], f"SELECT * FROM ({_REJECTS}) WHERE rows >= 1"
+)
+
+_REFS = [
+    ("student_course_enrollments", "StudentID", "students", "StudentID"),
+    ("student_course_enrollments", "CourseID", "courses", "CourseID"),
+    ("student_course_enrollments", "SemesterID", "semesters", "SemesterID"),
+    ("faculty_course_assignments", "FacultyID", "faculties", "FacultyID"),
+    ("faculty_course_assignments", "CourseID", "courses", "CourseID"),
+    ("faculty_course_assignments", "SemesterID", "semesters", "SemesterID"),
+    ("attendance_records", "StudentID", "students", "StudentID"),
+    ("attendance_records", "CourseID", "courses", "CourseID"),
+    ("exam_results", "StudentID", "students", "StudentID"),
+    ("exam_results", "CourseID", "courses", "CourseID"),
+    ("feedback_responses", "StudentID", "students", "StudentID"),
+    ("feedback_responses", "CourseID", "courses", "CourseID"),
+    ("feedback_responses", "FacultyID", "faculties", "FacultyID"),
+    ("feedback_responses", "SemesterID", "semesters", "SemesterID"),
+    ("student_dropout_log", "StudentID", "students", "StudentID"),
+    ("student_dropout_log", "LastSemester", "semesters", "SemesterID"),
+]
+
+ORPHAN_REFERENCE_REPORT = with_clean(
+    ["students", "courses", "faculties", "semesters", "student_course_enrollments", "faculty_course_assignments",
+     "attendance_records", "exam_results", "feedback_responses", "student_dropout_log"],
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS orphan_rows, count(DISTINCT {c}) AS orphan_values "
+        f"FROM clean_{t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {kc} FROM clean_{kt} WHERE {kc} IS NOT NULL)"
+        for t, c, kt, kc in _REFS
+    ),
+)
+
+_DIM_KEYS = [("students", "StudentID"), ("faculties", "FacultyID"), ("courses", "CourseID"), ("classrooms", "RoomID"), ("semesters", "SemesterID")]
+_CLEAN_COLS = {
+    "students": ["StudentID", "Name", "Gender", "DOB", "Nationality", "AdmissionDate", "DepartmentID"],
+    "faculties": ["FacultyID", "Name", "HireDate", "Specialization", "DepartmentID"],
+    "courses": ["CourseID", "Title", "Credits", "Type", "DepartmentID"],
+    "classrooms": ["RoomID", "BuildingName", "Capacity", "ResourceType"],
+    "semesters": ["SemesterID", "AcademicYear", "Term", "StartDate", "EndDate"],
+}
+
+DUPLICATE_DIMENSION_KEYS = with_clean(
+    [t for t, _ in _DIM_KEYS],
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, {k} AS key_value, count(*) AS rows, count(DISTINCT ({', '.join(_CLEAN_COLS[t])})) AS distinct_rows "
+        f"FROM clean_{t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) >= 2"
+        for t, k in _DIM_KEYS
+    ),
+)
+
+# ---------------------------------------------------------------- reports
+
+ADMISSION_COHORT_SUMMARY = with_clean(
+    ["students", "student_course_enrollments", "student_dropout_log"],
+    """SELECT year(AdmissionDate) AS AdmissionYear, count(DISTINCT StudentID) AS students,
+       count(DISTINCT StudentID) FILTER (WHERE StudentID IN (SELECT StudentID FROM clean_student_course_enrollments)) AS enrolled,
+       count(DISTINCT StudentID) FILTER (WHERE StudentID IN (SELECT StudentID FROM clean_student_dropout_log)) AS withdrawn
+FROM clean_students WHERE AdmissionDate IS NOT NULL GROUP BY 1""",
+)
+
+STUDENT_TERM_CREDIT_LOAD = with_clean(
+    ["student_course_enrollments", "courses"],
+    """SELECT p.StudentID, p.SemesterID, count(p.CourseID) AS courses, COALESCE(sum(c.Credits), 0.0) AS credits,
+       count(*) FILTER (WHERE p.CourseID IS NOT NULL AND c.CourseID IS NULL) AS unknown_courses
+FROM (SELECT DISTINCT StudentID, SemesterID, CourseID FROM clean_student_course_enrollments WHERE StudentID IS NOT NULL AND SemesterID IS NOT NULL) p
+LEFT JOIN clean_courses c ON p.CourseID = c.CourseID
+GROUP BY p.StudentID, p.SemesterID""",
+)
+
+STUDENT_ACTIVITY_PROFILE = with_clean(
+    ["students", "student_course_enrollments", "exam_results", "attendance_records", "feedback_responses", "student_dropout_log"],
+    """SELECT s.StudentID,
+       (SELECT count(*) FROM clean_student_course_enrollments x WHERE x.StudentID = s.StudentID) AS enrollments,
+       (SELECT count(*) FROM clean_exam_results x WHERE x.StudentID = s.StudentID) AS exams,
+       (SELECT count(*) FROM clean_attendance_records x WHERE x.StudentID = s.StudentID) AS sessions,
+       (SELECT count(*) FROM clean_feedback_responses x WHERE x.StudentID = s.StudentID) AS responses,
+       (SELECT count(*) FROM clean_student_dropout_log x WHERE x.StudentID = s.StudentID) AS withdrawals
+FROM (SELECT DISTINCT StudentID FROM clean_students WHERE StudentID IS NOT NULL) s""",
+)
+
+ROOM_CAPACITY_BY_TYPE = with_clean(
+    ["classrooms"],
+    """SELECT ResourceType, count(DISTINCT RoomID) AS rooms, CAST(sum(Capacity) AS BIGINT) AS total_capacity, avg(Capacity) AS mean_capacity
+FROM clean_classrooms GROUP BY ResourceType""",
+)
+
+EXAM_SCORE_ANOMALIES = with_clean(
+    ["exam_results"],
+    """SELECT *, CASE WHEN MaxScore = 0 THEN 'zero_max' ELSE 'above_max' END AS anomaly FROM clean_exam_results
+WHERE Score IS NOT NULL AND MaxScore IS NOT NULL AND (MaxScore = 0 OR Score > MaxScore)""",
+)
+
+COURSE_ATTENDANCE_SUMMARY = with_clean(
+    ["attendance_records"],
+    f"""SELECT CourseID, count(DISTINCT StudentID) AS students, count(*) AS sessions, count(*) FILTER (WHERE {_ATT}) AS attended,
+       (count(*) FILTER (WHERE {_ATT}))::DOUBLE / count(*) AS attendance_share
+FROM clean_attendance_records WHERE CourseID IS NOT NULL GROUP BY CourseID""",
+)
+
+STUDENT_COURSE_SCORECARD = with_clean(
+    ["exam_results", "attendance_records", "feedback_responses"],
+    f"""SELECT k.StudentID, k.CourseID, COALESCE(e.n, 0) AS exams, e.mean_score, a.rate AS attendance_rate,
+       COALESCE(f.n, 0) AS responses, f.mean_rating
+FROM (SELECT StudentID, CourseID FROM clean_exam_results UNION SELECT StudentID, CourseID FROM clean_attendance_records
+      UNION SELECT StudentID, CourseID FROM clean_feedback_responses) k
+LEFT JOIN (SELECT StudentID, CourseID, count(*) AS n, avg(Score) AS mean_score FROM clean_exam_results GROUP BY 1, 2) e
+  ON k.StudentID = e.StudentID AND k.CourseID = e.CourseID
+LEFT JOIN (SELECT StudentID, CourseID, (count(*) FILTER (WHERE {_ATT}))::DOUBLE / nullif(count(Status), 0) AS rate FROM clean_attendance_records GROUP BY 1, 2) a
+  ON k.StudentID = a.StudentID AND k.CourseID = a.CourseID
+LEFT JOIN (SELECT StudentID, CourseID, count(*) AS n, avg(Rating) AS mean_rating FROM clean_feedback_responses GROUP BY 1, 2) f
+  ON k.StudentID = f.StudentID AND k.CourseID = f.CourseID
+WHERE k.StudentID IS NOT NULL AND k.CourseID IS NOT NULL""",
+)
+
+FACULTY_FEEDBACK_SUMMARY = with_clean(
+    ["feedback_responses"],
+    """SELECT FacultyID, count(*) AS responses, count(DISTINCT CourseID) AS courses, avg(Rating) AS mean_rating,
+       count(*) FILTER (WHERE Rating <= 2) AS low_ratings
+FROM clean_feedback_responses WHERE FacultyID IS NOT NULL GROUP BY FacultyID""",
+)
+
+COURSE_FEEDBACK_SUMMARY = with_clean(
+    ["feedback_responses"],
+    """SELECT CourseID, count(*) AS responses, avg(Rating) AS mean_rating, min(Rating) AS min_rating, max(Rating) AS max_rating,
+       count(*) FILTER (WHERE Rating < 1 OR Rating > 5) AS out_of_scale
+FROM clean_feedback_responses WHERE CourseID IS NOT NULL GROUP BY CourseID""",
+)
+
+SEMESTER_ENROLLMENT_COUNTS = with_clean(
+    ["student_course_enrollments"],
+    """SELECT SemesterID, EnrollmentStatus, count(*) AS enrollments, count(DISTINCT StudentID) AS students
+FROM clean_student_course_enrollments GROUP BY SemesterID, EnrollmentStatus""",
+)
+
+SEMESTER_DROPOUT_SHARE = with_clean(
+    ["semesters", "student_course_enrollments", "student_dropout_log"],
+    """SELECT t.SemesterID, count(DISTINCT e.StudentID) AS enrolled_students,
+       count(DISTINCT e.StudentID) FILTER (WHERE EXISTS (SELECT 1 FROM clean_student_dropout_log d
+           WHERE d.StudentID = e.StudentID AND d.DropoutDate > t.EndDate)) AS withdrawn_after_end,
+       (count(DISTINCT e.StudentID) FILTER (WHERE EXISTS (SELECT 1 FROM clean_student_dropout_log d
+           WHERE d.StudentID = e.StudentID AND d.DropoutDate > t.EndDate)))::DOUBLE / nullif(count(DISTINCT e.StudentID), 0) AS withdrawn_share
+FROM (SELECT SemesterID, min(EndDate) AS EndDate FROM clean_semesters GROUP BY SemesterID) t
+LEFT JOIN clean_student_course_enrollments e ON e.SemesterID = t.SemesterID
+GROUP BY t.SemesterID""",
+)
+
+DROPOUT_REASONS_BY_SEMESTER = with_clean(
+    ["student_dropout_log"],
+    """SELECT LastSemester, Reason, count(*) AS entries, count(DISTINCT StudentID) AS students
+FROM clean_student_dropout_log GROUP BY LastSemester, Reason""",
+)
+
+EXAM_TYPE_SCORE_STATS = with_clean(
+    ["exam_results"],
+    """SELECT ExamType, count(*) AS exams, avg(Score) AS mean_score, min(Score) AS min_score, max(Score) AS max_score,
+       count(*) FILTER (WHERE Score > MaxScore) AS above_max
+FROM clean_exam_results GROUP BY ExamType""",
+)
+
+AT_RISK_STUDENTS = with_clean(
+    ["attendance_records", "exam_results"],
+    f"""SELECT a.StudentID, a.sessions, a.attended_share, e.exams, e.mean_score
+FROM (SELECT StudentID, count(*) AS sessions, (count(*) FILTER (WHERE {_ATT}))::DOUBLE / count(*) AS attended_share
+      FROM clean_attendance_records WHERE StudentID IS NOT NULL GROUP BY StudentID) a
+JOIN (SELECT StudentID, count(*) AS exams, avg(Score) AS mean_score FROM clean_exam_results WHERE StudentID IS NOT NULL GROUP BY StudentID) e
+  ON a.StudentID = e.StudentID
+WHERE e.mean_score IS NOT NULL AND a.attended_share < 0.6 AND e.mean_score < 50""",
+)
+
+FACULTY_TEACHING_LOAD = with_clean(
+    ["faculty_course_assignments"],
+    """SELECT FacultyID, SemesterID, count(DISTINCT CourseID) AS courses,
+       count(DISTINCT CourseID) FILTER (WHERE Role = 'Instructor') AS instructor_courses,
+       count(DISTINCT CourseID) FILTER (WHERE Role = 'Teaching Assistant') AS assistant_courses
+FROM clean_faculty_course_assignments GROUP BY FacultyID, SemesterID""",
+)
+
+COURSE_TERM_FANOUT = with_clean(
+    ["student_course_enrollments", "faculty_course_assignments"],
+    """SELECT e.CourseID, e.SemesterID, e.n AS enrollments, a.n AS assignments, e.n * a.n AS pairs
+FROM (SELECT CourseID, SemesterID, count(*) AS n FROM clean_student_course_enrollments GROUP BY 1, 2) e
+JOIN (SELECT CourseID, SemesterID, count(*) AS n FROM clean_faculty_course_assignments GROUP BY 1, 2) a
+  ON e.CourseID IS NOT DISTINCT FROM a.CourseID AND e.SemesterID IS NOT DISTINCT FROM a.SemesterID""",
+)
+
+MONTHLY_COURSE_ATTENDANCE = with_clean(
+    ["attendance_records"],
+    f"""SELECT CourseID, CAST(date_trunc('month', Date) AS DATE) AS month, count(*) AS sessions,
+       count(*) FILTER (WHERE {_ATT}) AS attended, (count(*) FILTER (WHERE {_ATT}))::DOUBLE / count(*) AS attendance_share
+FROM clean_attendance_records WHERE CourseID IS NOT NULL AND Date IS NOT NULL GROUP BY 1, 2""",
+)
+
+TOP_COURSES_BY_SESSIONS = with_clean(
+    ["attendance_records"],
+    """SELECT CAST(row_number() OVER (ORDER BY sessions DESC, CourseID) AS INTEGER) AS rank, CourseID, sessions
+FROM (SELECT CourseID, count(*) AS sessions FROM clean_attendance_records WHERE CourseID IS NOT NULL GROUP BY CourseID)
+QUALIFY rank <= 10""",
+)
+
+ATTENDANCE_STREAKS = with_clean(
+    ["attendance_records"],
+    f"""SELECT StudentID, CourseID, count(*) AS session_days, COALESCE(max(run) FILTER (WHERE hit = 1), 0) AS longest_streak, max(Date) AS last_date
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY StudentID, CourseID, hit, grp) AS run FROM (
+    SELECT *, row_number() OVER (PARTITION BY StudentID, CourseID ORDER BY Date)
+              - row_number() OVER (PARTITION BY StudentID, CourseID, hit ORDER BY Date) AS grp
+    FROM (SELECT StudentID, CourseID, Date, max(CASE WHEN {_ATT} THEN 1 ELSE 0 END) AS hit
+          FROM clean_attendance_records WHERE StudentID IS NOT NULL AND CourseID IS NOT NULL AND Date IS NOT NULL GROUP BY 1, 2, 3)))
+GROUP BY StudentID, CourseID""",
+)
+
+# ---------------------------------------------------------------- prerequisite graph
+
+_EDGES = """edges AS (
+  SELECT DISTINCT CourseID AS src, PrerequisiteCourseID AS dst FROM clean_course_prerequisites
+  WHERE CourseID IS NOT NULL AND PrerequisiteCourseID IS NOT NULL AND CourseID <> PrerequisiteCourseID),
+nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges),
+reach AS (SELECT * FROM (WITH RECURSIVE r(src, dst, depth) AS (
+    SELECT src, dst, 1 FROM edges
+    UNION SELECT r.src, e.dst, r.depth + 1 FROM r JOIN edges e ON r.dst = e.src WHERE r.depth < (SELECT count(*) FROM nodes))
+  SELECT src, dst, min(depth) AS depth FROM r GROUP BY src, dst))"""
+
+PREREQUISITE_CLOSURE = with_clean(
+    ["course_prerequisites"],
+    "SELECT src AS CourseID, dst AS AncestorCourseID, CAST(depth AS INTEGER) AS min_depth FROM reach",
+    _EDGES,
+)
+
+PREREQUISITE_CYCLES = with_clean(
+    ["course_prerequisites"],
+    "SELECT src AS CourseID, CAST(depth AS INTEGER) AS cycle_length FROM reach WHERE src = dst",
+    _EDGES,
+)
+
+COURSE_PREREQUISITE_DEPTH = with_clean(
+    ["course_prerequisites"],
+    """SELECT n.node AS CourseID, CAST(CASE WHEN n.node IN (SELECT node FROM bad) THEN NULL ELSE COALESCE(p.len, 0) END AS INTEGER) AS depth
+FROM nodes n LEFT JOIN (SELECT src, max(len) AS len FROM paths GROUP BY src) p ON n.node = p.src""",
+    _EDGES + """,
+bad AS (SELECT src AS node FROM reach WHERE dst IN (SELECT src FROM reach WHERE src = dst) UNION SELECT src FROM reach WHERE src = dst),
+good_edges AS (SELECT * FROM edges WHERE src NOT IN (SELECT node FROM bad)),
+paths AS (SELECT * FROM (WITH RECURSIVE q(src, dst, len) AS (
+    SELECT src, dst, 1 FROM good_edges
+    UNION SELECT q.src, e.dst, q.len + 1 FROM q JOIN good_edges e ON q.dst = e.src)
+  SELECT * FROM q))""",
+)
+
+PREREQUISITE_COMPONENTS = with_clean(
+    ["course_prerequisites"],
+    """SELECT node AS CourseID, component, count(*) OVER (PARTITION BY component) AS component_size
+FROM (SELECT a AS node, min(b) AS component FROM conn GROUP BY a)""",
+    _EDGES + """,
+und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges UNION SELECT node, node FROM nodes),
+conn AS (SELECT * FROM (WITH RECURSIVE c(a, b) AS (
+    SELECT a, b FROM und UNION SELECT c.a, u.b FROM c JOIN und u ON c.b = u.a)
+  SELECT * FROM c))""",
+)
+
+PREREQUISITE_GAPS = with_clean(
+    ["student_course_enrollments", "course_prerequisites", "semesters"],
+    """SELECT DISTINCT e.StudentID, e.CourseID, e.SemesterID, p.PrerequisiteCourseID
+FROM clean_student_course_enrollments e
+JOIN (SELECT DISTINCT SemesterID, StartDate FROM clean_semesters WHERE StartDate IS NOT NULL) s ON e.SemesterID = s.SemesterID
+JOIN (SELECT DISTINCT CourseID, PrerequisiteCourseID FROM clean_course_prerequisites
+      WHERE CourseID IS NOT NULL AND PrerequisiteCourseID IS NOT NULL AND CourseID <> PrerequisiteCourseID) p ON e.CourseID = p.CourseID
+WHERE NOT EXISTS (
+  SELECT 1 FROM clean_student_course_enrollments e2 JOIN clean_semesters s2 ON e2.SemesterID = s2.SemesterID
+  WHERE e2.StudentID = e.StudentID AND e2.CourseID = p.PrerequisiteCourseID AND s2.StartDate < s.StartDate)""",
+)
+
+QUERIES.update(
+    {
+        "ingest_raw_tables": INGEST_RAW_TABLES,
+        "clean_all_tables": CLEAN_ALL_TABLES,
+        "export_clean_layer_csv": EXPORT_CLEAN_LAYER_CSV,
+        "raw_quality_profile": RAW_QUALITY_PROFILE,
+        "rejected_rows_report": REJECTED_ROWS_REPORT,
+        "orphan_reference_report": ORPHAN_REFERENCE_REPORT,
+        "duplicate_dimension_keys": DUPLICATE_DIMENSION_KEYS,
+        "admission_cohort_summary": ADMISSION_COHORT_SUMMARY,
+        "student_term_credit_load": STUDENT_TERM_CREDIT_LOAD,
+        "student_activity_profile": STUDENT_ACTIVITY_PROFILE,
+        "room_capacity_by_type": ROOM_CAPACITY_BY_TYPE,
+        "exam_score_anomalies": EXAM_SCORE_ANOMALIES,
+        "course_attendance_summary": COURSE_ATTENDANCE_SUMMARY,
+        "student_course_scorecard": STUDENT_COURSE_SCORECARD,
+        "faculty_feedback_summary": FACULTY_FEEDBACK_SUMMARY,
+        "course_feedback_summary": COURSE_FEEDBACK_SUMMARY,
+        "semester_enrollment_counts": SEMESTER_ENROLLMENT_COUNTS,
+        "semester_dropout_share": SEMESTER_DROPOUT_SHARE,
+        "dropout_reasons_by_semester": DROPOUT_REASONS_BY_SEMESTER,
+        "exam_type_score_stats": EXAM_TYPE_SCORE_STATS,
+        "at_risk_students": AT_RISK_STUDENTS,
+        "faculty_teaching_load": FACULTY_TEACHING_LOAD,
+        "course_term_fanout": COURSE_TERM_FANOUT,
+        "monthly_course_attendance": MONTHLY_COURSE_ATTENDANCE,
+        "top_courses_by_sessions": TOP_COURSES_BY_SESSIONS,
+        "attendance_streaks": ATTENDANCE_STREAKS,
+        "prerequisite_closure": PREREQUISITE_CLOSURE,
+        "prerequisite_cycles": PREREQUISITE_CYCLES,
+        "course_prerequisite_depth": COURSE_PREREQUISITE_DEPTH,
+        "prerequisite_components": PREREQUISITE_COMPONENTS,
+        "prerequisite_gaps": PREREQUISITE_GAPS,
+    }
+)
