@@ -438,3 +438,46 @@ def approx_heavy_courses(spark, source_dir, share: float = 0.01, counters: int =
     return hh.filter(F.col("count") >= n * F.lit(0.75 * share)).select(
         F.col("key").alias("CourseID"), F.col("count").alias("sessions_estimate")
     )
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream_dir(spark, source_dir, name):
+    return work_dir(spark, source_dir, "stream", name)
+
+
+def stream_clean_attendance(spark, source_dir):
+    """Clean attendance as it streams in; the first record per key wins across batches."""
+    from academart.streaming import jobs as sj
+
+    return sj.stream_clean_attendance(spark, source_dir, _stream_dir(spark, source_dir, "clean_attendance"))
+
+
+def stream_attendance_rate(spark, source_dir):
+    from academart.streaming import jobs as sj
+
+    return sj.stream_attendance_rate(spark, source_dir, _stream_dir(spark, source_dir, "attendance_rate"))
+
+
+def stream_daily_course_attendance(spark, source_dir):
+    from academart.streaming import jobs as sj
+
+    return sj.stream_daily_course_attendance(spark, source_dir, _stream_dir(spark, source_dir, "daily_course_attendance"))
+
+
+def stream_exam_score_avg(spark, source_dir):
+    from academart.streaming import jobs as sj
+
+    return sj.stream_exam_score_avg(spark, source_dir, _stream_dir(spark, source_dir, "exam_score_avg"))
+
+
+def stream_course_rating(spark, source_dir):
+    from academart.streaming import jobs as sj
+
+    return sj.stream_course_rating(spark, source_dir, _stream_dir(spark, source_dir, "course_rating"))
+
+
+def stream_enrollment_upsert(spark, source_dir):
+    from academart.streaming import jobs as sj
+
+    return sj.stream_enrollment_upsert(spark, source_dir, _stream_dir(spark, source_dir, "enrollment_upsert"))

@@ -92,3 +92,29 @@ def expand_weighted(df: DataFrame, start: str, weight: str, name: str) -> DataFr
     hi = F.least(F.col(start) + F.col(weight), lo + chunk) - 1
     rows = chunks.withColumn(name, F.explode(F.sequence(lo, hi)))
     return rows.drop("__c")
+
+
+def exclusive_prefix_max(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name`` = the largest ``value`` among rows strictly earlier by ``order``.
+
+    Rows are range-partitioned by ``order`` and materialised; each
+    partition then only needs the maxima of the partitions before it (one
+    row per partition, broadcast) and a running maximum of its own rows.
+    NULL values are ignored; with no earlier value the result is NULL.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranged = (
+        df.repartitionByRange(F.col(order))
+        .withColumn("__part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    part_max = ranged.groupBy("__part").agg(F.max(value).alias("__pmax"))
+    # One row per partition: a bounded, tiny table.
+    before = part_max.select(
+        "__part",
+        F.max("__pmax").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+    )
+    running = F.max(value).over(Window.partitionBy("__part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    out = ranged.join(F.broadcast(before), "__part").withColumn(name, F.greatest(F.col("__before"), running))
+    return out.drop("__part", "__before")
