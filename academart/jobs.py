@@ -443,7 +443,14 @@ def approx_heavy_courses(spark, source_dir, share: float = 0.01, counters: int =
 # ------------------------------------------------------------------ streaming
 
 def _stream_dir(spark, source_dir, name):
-    return work_dir(spark, source_dir, "stream", name)
+    """A new run folder: each call streams the whole table from the start.
+
+    Resuming an interrupted stream is done by calling the functions of
+    :mod:`academart.streaming.jobs` again with the same folder.
+    """
+    import uuid
+
+    return work_dir(spark, source_dir, "stream", name, f"run-{uuid.uuid4().hex[:12]}")
 
 
 def stream_clean_attendance(spark, source_dir):
@@ -481,3 +488,20 @@ def stream_enrollment_upsert(spark, source_dir):
     from academart.streaming import jobs as sj
 
     return sj.stream_enrollment_upsert(spark, source_dir, _stream_dir(spark, source_dir, "enrollment_upsert"))
+
+
+# ------------------------------------------------------------------ model
+
+def dropout_risk_scores(spark, source_dir):
+    """Withdrawal-risk score for every known student from a model trained on recorded withdrawals."""
+    from academart.plans import risk
+
+    c = _clean_many(
+        spark, source_dir, ["students", "attendance_records", "exam_results", "feedback_responses", "student_dropout_log"]
+    )
+    feats = risk.student_features(
+        c["students"], c["attendance_records"], c["exam_results"], c["feedback_responses"], c["student_dropout_log"]
+    )
+    feats = _write_parquet(spark, feats, work_dir(spark, source_dir, "model", "features"))
+    scores = risk.dropout_risk_scores(feats)
+    return _write_parquet(spark, scores, work_dir(spark, source_dir, "model", "risk_scores"))

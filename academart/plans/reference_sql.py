@@ -695,3 +695,47 @@ QUERIES.update(
         "prerequisite_gaps": PREREQUISITE_GAPS,
     }
 )
+
+
+# Streaming jobs end in the same tables as their batch counterparts.
+STREAM_CLEAN_ATTENDANCE = QUERIES["clean_attendance_records"]
+STREAM_ATTENDANCE_RATE = ATTENDANCE_RATE
+STREAM_ENROLLMENT_UPSERT = QUERIES["clean_student_course_enrollments"]
+INCREMENTAL_ATTENDANCE_MERGE = QUERIES["clean_attendance_records"]
+STREAM_COURSE_RATING = with_clean(
+    ["feedback_responses"],
+    "SELECT CourseID, count(*) AS responses, avg(Rating) AS mean_rating FROM clean_feedback_responses WHERE CourseID IS NOT NULL GROUP BY CourseID",
+)
+STREAM_EXAM_SCORE_AVG = with_clean(
+    ["exam_results"],
+    """SELECT StudentID, CourseID, count(*) AS exams, avg(Score) AS mean_score FROM clean_exam_results
+WHERE StudentID IS NOT NULL AND CourseID IS NOT NULL GROUP BY StudentID, CourseID""",
+)
+STREAM_DAILY_COURSE_ATTENDANCE = with_clean(
+    ["attendance_records"],
+    f"""SELECT CourseID, Date, count(*) AS sessions, count(*) FILTER (WHERE {_ATT}) AS attended FROM (
+  SELECT *, max(Date) OVER (ORDER BY _ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier FROM (
+    SELECT {_tok(_strip('StudentID'))} AS StudentID, {_tok(_strip('CourseID'))} AS CourseID, Date, {_tok('Status')} AS Status, _ord
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY StudentID, CourseID, Date ORDER BY _ord) AS _rn
+      FROM (
+        SELECT StudentID, CourseID, {_date('Date')} AS Date,
+               CASE upper({_strip('Status')}) WHEN 'P' THEN 'PRESENT' WHEN 'A' THEN 'ABSENT' ELSE upper({_strip('Status')}) END AS Status,
+               _ord
+        FROM raw_attendance_records WHERE Status IS NOT NULL))
+    WHERE _rn = 1))
+WHERE CourseID IS NOT NULL AND Date IS NOT NULL AND NOT COALESCE(Date < earlier - INTERVAL 30 DAY, false)
+GROUP BY CourseID, Date""",
+)
+
+QUERIES.update(
+    {
+        "stream_clean_attendance": STREAM_CLEAN_ATTENDANCE,
+        "stream_attendance_rate": STREAM_ATTENDANCE_RATE,
+        "stream_enrollment_upsert": STREAM_ENROLLMENT_UPSERT,
+        "incremental_attendance_merge": INCREMENTAL_ATTENDANCE_MERGE,
+        "stream_course_rating": STREAM_COURSE_RATING,
+        "stream_exam_score_avg": STREAM_EXAM_SCORE_AVG,
+        "stream_daily_course_attendance": STREAM_DAILY_COURSE_ATTENDANCE,
+    }
+)
