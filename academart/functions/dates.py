@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_WITH_TIME = r"^(\d{4}-\d{2}-\d{2})(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
-
-
-def _iso_part(col: Column) -> Column:
-    return F.when(col.rlike(_ISO_WITH_TIME), F.regexp_extract(col, _ISO_WITH_TIME, 1))
+_ISO_WITH_TIME = r"^\d{4}-\d{2}-\d{2}(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+_SLASH = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
 def _parse(c: Column | str, slash_format: str) -> Column:
+    # Each format is only tried on text of its shape: a failed parse is far
+    # more expensive than a regular-expression test.
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(
-        F.try_to_date(_iso_part(col), "yyyy-MM-dd"),
-        F.try_to_date(col, slash_format),
+    return (
+        F.when(col.rlike(_ISO_WITH_TIME), F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
+        .when(col.rlike(_SLASH), F.try_to_date(col, slash_format))
     )
 
 

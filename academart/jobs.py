@@ -10,7 +10,8 @@ DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,22 @@ STAR_INPUTS = (
 
 # ------------------------------------------------------------------ helpers
 
+# Independent table writes submitted at once; Spark schedules their jobs side by side.
+PARALLEL_WRITES = 6
+
+
 def _write_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def _in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent write tasks concurrently; results keep the input order."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: futures[name].result() for name in tasks}
+
+
 def clean(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Lazy cleaned table ``name`` straight from the raw source."""
     return clean_table(name, read_raw_table(spark, source_dir, name))
@@ -63,11 +75,15 @@ def _count_report(counts: list[tuple], spark: SparkSession, schema: str) -> Data
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str, tables: Iterable[str] = CORE_TABLES) -> DataFrame:
     """Write the typed raw layer (tokens as NULL, ``_ord`` kept); report rows and NULL cells."""
+    tables = list(tables)
     _require_tables(spark, source_dir, tables)
+    stored_all = _in_parallel({
+        name: (lambda n=name: _write_parquet(spark, read_raw_table(spark, source_dir, n), work_dir(spark, source_dir, "raw", n)))
+        for name in tables
+    })
     parts = []
     for name in tables:
-        out = work_dir(spark, source_dir, "raw", name)
-        stored = _write_parquet(spark, read_raw_table(spark, source_dir, name), out)
+        stored = stored_all[name]
         nulls = sum((F.col(f.name).isNull().cast("long") for f in RAW[name].fields), F.lit(0).cast("long"))
         parts.append(
             stored.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells"))
@@ -106,10 +122,10 @@ def write_clean_layer(spark: SparkSession, source_dir: str, tables: Iterable[str
     """Clean every table and write the clean layer; returns the stored tables."""
     tables = list(tables)
     _require_tables(spark, source_dir, tables)
-    return {
-        n: _write_parquet(spark, clean(spark, source_dir, n), work_dir(spark, source_dir, "clean", n))
+    return _in_parallel({
+        n: (lambda n=n: _write_parquet(spark, clean(spark, source_dir, n), work_dir(spark, source_dir, "clean", n)))
         for n in tables
-    }
+    })
 
 
 def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,11 +148,15 @@ def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_clean_layer_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write each cleaned table as CSV and report the records that read back."""
     stored = write_clean_layer(spark, source_dir)
-    counts = []
-    for name, df in stored.items():
+
+    def export(name: str, df: DataFrame) -> DataFrame:
         path = work_dir(spark, source_dir, "csv", name)
         csvio.write_csv(df, path)
-        back = csvio.read_csv(spark, path, CLEAN[name])
+        return csvio.read_csv(spark, path, CLEAN[name])
+
+    written = _in_parallel({name: (lambda n=name, d=df: export(n, d)) for name, df in stored.items()})
+    counts = []
+    for name, back in written.items():
         counts.append(back.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written"))
     out = counts[0]
     for p in counts[1:]:
@@ -198,7 +218,9 @@ def fact_export_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_star(spark: SparkSession, clean_tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
     """Build the six star tables from clean tables and write them under ``out_dir``."""
     built = star.build_star(clean_tables)
-    return {name: _write_parquet(spark, built[name], f"{out_dir}/{name}") for name in STAR_LOAD_ORDER}
+    return _in_parallel({
+        name: (lambda n=name: _write_parquet(spark, built[n], f"{out_dir}/{n}")) for name in STAR_LOAD_ORDER
+    })
 
 
 def _star_report(stored: dict[str, DataFrame]) -> DataFrame:

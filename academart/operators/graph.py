@@ -1,7 +1,7 @@
 """Fixpoint computations over edge lists: reachability, components, longest paths.
 
 Every algorithm is a loop of joins and aggregates whose per-step output is
-checkpointed to the shared folder, so lineage stays short and a lost
+written to the shared folder, so lineage stays short and a lost
 executor only costs the current step.  Loop counts are bounded by the
 graph's depth or diameter, not by its size.
 """
@@ -11,11 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from academart.session import ensure_checkpoint_dir
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+from academart.session import materialize as _materialize
 
 
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -26,7 +22,6 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") ->
     first time a pair appears its depth is minimal.  A node on a cycle is
     reachable from itself.  Output columns: src, dst, depth.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct()
     e = _materialize(e)
     reach = _materialize(e.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("depth")))
@@ -54,7 +49,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     smallest label among itself and its neighbours, then the label of its
     label.  Output columns: node, component.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     und = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     und = _materialize(und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
     labels = _materialize(und.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
@@ -87,7 +81,6 @@ def longest_path_depth(edges: DataFrame, nodes: DataFrame, src: str = "src", dst
     successors until nothing changes; the number of rounds is the longest
     path plus one.  Output columns: node, depth.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     e = _materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
     depth = _materialize(nodes.select("node").distinct().withColumn("depth", F.lit(0)))
     while True:

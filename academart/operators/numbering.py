@@ -3,7 +3,7 @@
 ``row_number()`` over an unpartitioned window pulls every row into a
 single task.  Instead rows are range-partitioned and sorted, tagged with
 ``monotonically_increasing_id`` (partition index in the high bits, local
-position in the low 33 bits) and materialised in the checkpoint folder so
+position in the low 33 bits) and materialised in the shared folder so
 the range bounds are fixed.  Per-partition row counts, one row per
 partition, give each partition its starting offset.
 """
@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from academart.session import ensure_checkpoint_dir
+from academart.session import materialize
 
 _LOW_BITS = 33
 
@@ -26,14 +26,8 @@ def with_sequence_id(df: DataFrame, order: Iterable[Column], name: str) -> DataF
     Rows tied in ``order`` get consecutive numbers in an unspecified order,
     so callers sort on every column when ties must be indistinguishable.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     order = list(order)
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    tagged = materialize(df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__mid"), _LOW_BITS)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a bounded, tiny table.
@@ -63,9 +57,7 @@ def number_weighted(df: DataFrame, order: Iterable[Column], weight: str, name: s
     ``name`` is the first number of the row's block; blocks tile 1..sum(weight)
     with no gaps.  Only the (usually much smaller) weighted rows are sorted.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    tagged = df.orderBy(*list(order)).withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialize(df.orderBy(*list(order)).withColumn("__mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("__part", F.shiftright(F.col("__mid"), _LOW_BITS))
     totals = tagged.groupBy("__part").agg(F.sum(weight).alias("__w"))
     # One row per partition: a bounded, tiny table.
@@ -102,13 +94,7 @@ def exclusive_prefix_max(df: DataFrame, order: str, value: str, name: str) -> Da
     row per partition, broadcast) and a running maximum of its own rows.
     NULL values are ignored; with no earlier value the result is NULL.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    ranged = (
-        df.repartitionByRange(F.col(order))
-        .withColumn("__part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = materialize(df.repartitionByRange(F.col(order)).withColumn("__part", F.spark_partition_id()))
     part_max = ranged.groupBy("__part").agg(F.max(value).alias("__pmax"))
     # One row per partition: a bounded, tiny table.
     before = part_max.select(

@@ -55,3 +55,18 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
     name = os.path.basename(source_dir.rstrip("/")) or "source"
     return "/".join([shared_root(spark), "academart", f"{name}-{tag}", *parts])
+
+
+def materialize(df):
+    """Write ``df`` once under the shared folder and return it read back.
+
+    Used to cut lineage and to freeze non-deterministic placement (range
+    bounds, partition ids) before a plan is read more than once.  Unlike
+    ``checkpoint()`` without caching, the plan is computed a single time.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = "/".join([shared_root(spark), "academart", "materialized", uuid.uuid4().hex])
+    df.write.parquet(path)
+    return spark.read.parquet(path)

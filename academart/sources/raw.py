@@ -47,11 +47,25 @@ def tokens_to_null(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols, *rest)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    table stored as a single row group would otherwise run every cleaning
+    expression in one task.  The hash of the row position keeps the
+    placement deterministic, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.col(f"{ORDER}.row"), F.col(f"{ORDER}.file"))
+
+
 def read_raw_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """One raw table, typed, tokens as NULL, with ``_ord``."""
     schema = schema or RAW[name]
     scan = spark.read.schema(schema).parquet(table_path(root, name))
-    return tokens_to_null(with_source_order(scan), schema)
+    return tokens_to_null(spread(with_source_order(scan)), schema)
 
 
 def read_raw_layer(spark: SparkSession, root: str, tables: Iterable[str] = CORE_TABLES) -> dict[str, DataFrame]:

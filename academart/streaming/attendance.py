@@ -26,6 +26,7 @@ from academart.operators import keep_first
 from academart.operators.numbering import exclusive_prefix_max
 from academart.plans.cleaning import STATUS_CODES
 from academart.plans.star import ATTENDED
+from academart.session import materialize
 from academart.sources.raw import ORDER
 from academart.streaming.tables import BATCH, BatchTable, KeyedTable
 
@@ -113,7 +114,7 @@ class DailyCourseAttendance:
         ranked = exclusive_prefix_max(survivors, ORDER, "Date", "__earlier")
         latest = F.greatest(F.col("__earlier"), prev)
         tagged = ranked.withColumn("__late", F.coalesce(F.col("Date") < F.date_sub(latest, LATE_AFTER_DAYS), F.lit(False)))
-        tagged = tagged.checkpoint(eager=True)
+        tagged = materialize(tagged)
         self.late.write(tagged.filter("__late").select(*CLEAN_COLUMNS), batch_id)
         on_time = tagged.filter(~F.col("__late") & F.col("Date").isNotNull() & F.col("CourseID").isNotNull())
         delta = on_time.groupBy("CourseID", "Date").agg(
