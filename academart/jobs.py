@@ -42,7 +42,7 @@ PARALLEL_WRITES = 6
 
 def _write_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:

@@ -1,7 +1,7 @@
 """Fixpoint computations over edge lists: reachability, components, longest paths.
 
 Every algorithm is a loop of joins and aggregates whose per-step output is
-written to the shared folder, so lineage stays short and a lost
+checkpointed to the shared folder, so lineage stays short and a lost
 executor only costs the current step.  Loop counts are bounded by the
 graph's depth or diameter, not by its size.
 """
@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from academart.session import materialize as _materialize
+from academart.session import ensure_checkpoint_dir
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: each round's small result goes to the reliable checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -11,12 +11,12 @@ multiset as joining the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from academart.functions import flag, label_missing, strip
 from academart.operators import conditional_rate, lookup_key, null_safe_join
-from academart.operators.numbering import dense_keys, expand_weighted, number_weighted
+from academart.operators.numbering import expand_weighted, number_weighted
 
 ATTENDED = ("PRESENT", "LATE")
 
@@ -78,8 +78,14 @@ def feedback_deviation(feedback: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def date_keys(students: DataFrame) -> DataFrame:
-    """(DateID, AdmissionDate): distinct admission dates numbered in date order."""
-    return dense_keys(students, "AdmissionDate", "DateID")
+    """(DateID, AdmissionDate): distinct admission dates numbered in date order.
+
+    There is at most one key per calendar day (tens of thousands for a
+    century of admissions), so the distinct dates are numbered by an ordered
+    window in a single small task rather than by the general numbering.
+    """
+    dates = students.select("AdmissionDate").filter(F.col("AdmissionDate").isNotNull()).distinct()
+    return dates.select(F.row_number().over(Window.orderBy("AdmissionDate")).cast("long").alias("DateID"), "AdmissionDate")
 
 
 def dim_date(students: DataFrame, keys: DataFrame | None = None) -> DataFrame:

@@ -69,4 +69,4 @@ def materialize(df):
     spark = df.sparkSession
     path = "/".join([shared_root(spark), "academart", "materialized", uuid.uuid4().hex])
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

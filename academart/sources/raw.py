@@ -47,16 +47,27 @@ def tokens_to_null(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols, *rest)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+# Below this estimated size a scan is cheaper to clean in one task than to shuffle.
+SPREAD_MIN_BYTES = 1 << 20
+
 
-    Large inputs already arrive in many splits and are left alone; a small
-    table stored as a single row group would otherwise run every cleaning
-    expression in one task.  The hash of the row position keeps the
-    placement deterministic, so a retried task sees the same rows.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a mid-sized scan over the cluster's cores before cleaning.
+
+    A table stored as one file with one row group is read by a single task,
+    which would then run every cleaning expression alone.  Tables of at
+    least ``cores`` x ``spark.sql.files.maxPartitionBytes`` already arrive
+    in many splits and tiny tables are cheaper to leave alone, so only the
+    range in between is hash-repartitioned.  The hash of the row position
+    keeps placement deterministic, so a retried task sees the same rows.
+    The decision uses Catalyst's size estimate of the scan (file sizes), so
+    it costs no job and no extra planning.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("bB") or 128 << 20)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < SPREAD_MIN_BYTES or size >= cores * split:
         return df
     return df.repartition(cores, F.col(f"{ORDER}.row"), F.col(f"{ORDER}.file"))
 
