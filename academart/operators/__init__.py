@@ -2,7 +2,14 @@
 
 from academart.operators.filters import drop_self_references, keep_matching, reject_values, require
 from academart.operators.dedup import dedupe, keep_first
-from academart.operators.aggregates import conditional_rate, group_mean, group_mode, impute_median
+from academart.operators.aggregates import (
+    conditional_rate,
+    group_mean,
+    group_mode,
+    impute_median,
+    with_deviation,
+    with_group_mean,
+)
 from academart.operators.joins import impute_by_nearest_mode, lookup_key, null_safe_join
 from academart.operators.numbering import dense_keys, with_sequence_id
 
@@ -21,5 +28,7 @@ __all__ = [
     "null_safe_join",
     "reject_values",
     "require",
+    "with_deviation",
+    "with_group_mean",
     "with_sequence_id",
 ]

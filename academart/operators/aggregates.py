@@ -63,3 +63,26 @@ def conditional_rate(
         .groupBy(*ks)
         .agg(F.try_divide(F.sum(hit).cast("double"), F.count(col).cast("double")).alias(name))
     )
+
+
+def with_group_mean(df: DataFrame, keys: str | Iterable[str], value: str, name: str) -> DataFrame:
+    """Every row with the mean ``value`` of its group; a NULL key gives NULL.
+
+    Computed as a partial/final aggregate joined back on the keys (NULL keys
+    matching each other), not as a whole-group window, so a group holding a
+    large share of the rows is never buffered in one task.
+    """
+    ks = _keys(keys)
+    means = df.groupBy(*ks).agg(F.when(_non_null(ks), F.avg(value)).alias(name))
+    renamed = means.select(*[F.col(k).alias(f"__g_{k}") for k in ks], name)
+    cond = None
+    for k in ks:
+        term = df[k].eqNullSafe(renamed[f"__g_{k}"])
+        cond = term if cond is None else cond & term
+    return df.join(renamed, cond, "left").drop(*[f"__g_{k}" for k in ks])
+
+
+def with_deviation(df: DataFrame, keys: str | Iterable[str], value: str, name: str) -> DataFrame:
+    """Every row with ``value`` minus its group mean (the row itself included)."""
+    out = with_group_mean(df, keys, value, "__group_mean")
+    return out.withColumn(name, F.col(value) - F.col("__group_mean")).drop("__group_mean")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from academart.functions import flag, label_missing, strip
-from academart.operators import conditional_rate, lookup_key, null_safe_join
+from academart.operators import conditional_rate, lookup_key, null_safe_join, with_deviation, with_group_mean
 from academart.operators.numbering import expand_weighted, number_weighted
 
 ATTENDED = ("PRESENT", "LATE")
@@ -51,15 +51,8 @@ def exam_score_stats(exams: DataFrame) -> DataFrame:
 
 def exam_score_avg(exams: DataFrame) -> DataFrame:
     """One row per exam row with the mean Score of its student and course."""
-    stats = exam_score_stats(exams)
-    keys = exams.select("StudentID", "CourseID")
-    return null_safe_join(keys, stats, ["StudentID", "CourseID"], "inner").select(
-        "StudentID", "CourseID", "ExamScoreAvg"
-    )
-
-
-def course_rating_mean(feedback: DataFrame) -> DataFrame:
-    return feedback.filter(F.col("CourseID").isNotNull()).groupBy("CourseID").agg(F.avg("Rating").alias("__mean"))
+    out = with_group_mean(exams.select("StudentID", "CourseID", "Score"), ["StudentID", "CourseID"], "Score", "ExamScoreAvg")
+    return out.select("StudentID", "CourseID", "ExamScoreAvg")
 
 
 def feedback_deviation(feedback: DataFrame) -> DataFrame:
@@ -68,11 +61,8 @@ def feedback_deviation(feedback: DataFrame) -> DataFrame:
     The per-course mean is a partial/final aggregate joined back, so a
     popular course never has to fit in one window partition.
     """
-    means = course_rating_mean(feedback)
-    df = feedback.join(means, "CourseID", "left")
-    return df.select(
-        "StudentID", "CourseID", (F.col("Rating") - F.col("__mean")).alias("FeedbackDeviation")
-    )
+    out = with_deviation(feedback.select("StudentID", "CourseID", "Rating"), "CourseID", "Rating", "FeedbackDeviation")
+    return out.select("StudentID", "CourseID", "FeedbackDeviation")
 
 
 # ---------------------------------------------------------------- dimensions
