@@ -1,0 +1,43 @@
+"""Generated registry tables: partition-independent, planted defects present, and usable end to end."""
+
+import os
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from academart import jobs
+from academart.sources.generate import generate_raw, write_raw
+
+
+def rows(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_same_tables_at_any_partition_count(spark):
+    a = generate_raw(spark, scale=0.05, partitions=1)
+    b = generate_raw(spark, scale=0.05, partitions=7)
+    for name in a:
+        assert rows(a[name]) == rows(b[name]), name
+
+
+def test_sizes_and_defects(spark):
+    t = generate_raw(spark, scale=0.2)
+    assert t["attendance_records"].count() == 2000 and t["students"].count() == 2000
+    assert t["courses"].count() == 20 and t["semesters"].count() == 6 and t["grades"].count() == 10
+    students = t["students"]
+    assert students.filter(F.col("DOB") == "31/02/2000").count() == 40
+    assert students.agg(F.max(F.length("StudentID"))).collect()[0][0] == 5
+    enr = t["student_course_enrollments"]
+    assert enr.filter(F.col("SemesterID") == "INVALID_SEM").count() > 0
+    assert enr.filter(F.col("StudentID") == "S9999").count() > 0
+    assert t["courses"].filter(F.col("Title") == "").count() == 3
+    assert set(r[0] for r in t["classrooms"].select("Capacity").distinct().collect()) <= {20, 30, 50, 100, 0}
+
+
+def test_generated_tables_run_through_the_pipeline(spark, scratch):
+    root = os.path.join(scratch, "generated")
+    write_raw(generate_raw(spark, scale=0.1), root)
+    counts = {r["table_name"]: r for r in jobs.clean_all_tables(spark, root).collect()}
+    assert all(r["clean_rows"] <= r["raw_rows"] for r in counts.values())
+    star = {r["table_name"]: r["row_count"] for r in jobs.build_star_schema(spark, root).collect()}
+    assert star["fact_academic_engagement"] > 0 and star["dim_date"] > 0
