@@ -96,7 +96,21 @@ class Steps:
         if audit:
             data = [c for c in raw.columns if c != ORDER]
             raw = raw.withColumn(RAW_ROW, F.to_json(F.struct(*data)))
-        self.df = raw
+        self._df = raw
+        self._pending: dict[str, Column] = {}
+
+    @property
+    def df(self) -> DataFrame:
+        """The frame so far, with pending column assignments applied in one projection."""
+        if self._pending:
+            self._df = self._df.withColumns(self._pending)
+            self._pending = {}
+        return self._df
+
+    @df.setter
+    def df(self, value: DataFrame) -> None:
+        self._pending = {}
+        self._df = value
 
     def _hidden(self) -> list[str]:
         return [ORDER, RAW_ROW] if self.audit else [ORDER]
@@ -106,7 +120,13 @@ class Steps:
         return self
 
     def set(self, **cols: Column) -> "Steps":
-        self.df = self.df.withColumns(cols)
+        """Assign columns.  Assignments are collected into one projection; one
+        that rewrites a column already pending starts a new projection, so it
+        sees the earlier value.  Expressions may read only columns that are not
+        pending (every cleaner assigns each column from its own previous value)."""
+        if any(name in self._pending for name in cols):
+            self._df = self.df
+        self._pending.update(cols)
         return self
 
     def strip(self, *cols: str) -> "Steps":
