@@ -8,7 +8,8 @@ rule compares raw IDs.  Merging a batch:
 2. keep the first row per (raw StudentID, raw CourseID, Date) inside the
    batch, by source order;
 3. drop rows whose key is already stored from an earlier batch (a
-   null-safe anti-join against the stored keys);
+   null-safe anti-join against the stored keys, read only for the batch's
+   date range so the Parquet scan can skip older files);
 4. trim IDs, turn token strings into NULL and write the survivors as the
    batch's own folder.
 
@@ -50,7 +51,15 @@ class AttendanceLog:
             {"Date": parse_date("Date"), "Status": recode(F.upper(strip("Status")), STATUS_CODES)}
         )
         firsts = keep_first(df, ["StudentID", "CourseID", "Date"])
-        seen = self.table.read(before=batch_id).select("raw_student", "raw_course", F.col("Date").alias("__d"))
+        # Only stored rows dated inside this batch's date range (or undated) can
+        # match.  The bounds are literals, so the filter reaches the Parquet scan
+        # and skips files of earlier batches whose dates lie outside the range.
+        lo, hi = firsts.agg(F.min("Date"), F.max("Date")).first()
+        stored = self.table.read(before=batch_id)
+        in_range = F.col("Date").isNull()
+        if lo is not None:
+            in_range = in_range | F.col("Date").between(F.lit(lo), F.lit(hi))
+        seen = stored.filter(in_range).select("raw_student", "raw_course", F.col("Date").alias("__d"))
         cond = (
             firsts["StudentID"].eqNullSafe(seen["raw_student"])
             & firsts["CourseID"].eqNullSafe(seen["raw_course"])
