@@ -54,7 +54,8 @@ class AttendanceLog:
         # Only stored rows dated inside this batch's date range (or undated) can
         # match.  The bounds are literals, so the filter reaches the Parquet scan
         # and skips files of earlier batches whose dates lie outside the range.
-        lo, hi = firsts.agg(F.min("Date"), F.max("Date")).first()
+        # (Taken before de-duplication, which removes no dates, to skip the window.)
+        lo, hi = df.agg(F.min("Date"), F.max("Date")).first()
         stored = self.table.read(before=batch_id)
         in_range = F.col("Date").isNull()
         if lo is not None:
