@@ -246,7 +246,10 @@ class _Checker:
         nodes = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
         wanted = nodes.join(self.sets, "set").select("set", "doc")
         known = self.texts.mapInArrow(_fetch_sets(self.width, _marked(wanted)), "doc long, set long, shingles array<long>")
-        known = known.join(wanted, ["set", "doc"], "left_semi").dropDuplicates(["set"]).select("set", "shingles")
+        wanted = wanted.select(F.col("set").alias("wanted_set"), F.col("doc").alias("wanted_doc"))
+        # Only the set is a join key, so that the sets are dealt out by it once for all joins.
+        same = (F.col("set") == F.col("wanted_set")) & (F.col("doc") - F.col("wanted_doc") == 0)
+        known = known.join(wanted, same, "left_semi").dropDuplicates(["set"]).select("set", "shingles")
         a, b = (known.select(F.col("set").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
         common, up, down = F.size(F.array_intersect("of_a", "of_b")), *self.share
         similar = down * common >= up * (F.size("of_a") + F.size("of_b") - common)
