@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_WITH_TIME = r"^\d{4}-\d{2}-\d{2}(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
-_SLASH = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_ISO_WITH_TIME = r"\A\d{4}-\d{2}-\d{2}(?: (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?\z"
+_SLASH = r"\A\d{1,2}/\d{1,2}/\d{4}\z"
 
 
 def _parse(c: Column | str, slash_format: str) -> Column:

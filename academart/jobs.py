@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from academart.operators import sketches
 from academart.plans import prerequisites as prq
-from academart.plans import quality, reports, star
-from academart.plans.cleaning import clean_table
+from academart.plans import quality, registry, reports, star
+from academart.plans.cleaning import RAW_ROW, clean_table
 from academart.schemas import CLEAN, CORE_TABLES, RAW, STAR, STAR_LOAD_ORDER
 from academart.session import work_dir
 from academart.sources import csv as csvio
@@ -67,10 +67,6 @@ def _require_tables(spark: SparkSession, source_dir: str, names: Iterable[str])
         raise FileNotFoundError(f"raw tables missing under {source_dir}: {', '.join(missing)}")
 
 
-def _count_report(counts: list[tuple], spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame(counts, schema)
-
-
 # ------------------------------------------------------------------ ingest and cleaning
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str, tables: Iterable[str] = CORE_TABLES) -> DataFrame:
@@ -116,6 +112,9 @@ clean_exam_results = _clean_job("exam_results")
 clean_feedback_responses = _clean_job("feedback_responses")
 clean_student_dropout_log = _clean_job("student_dropout_log")
 clean_course_prerequisites = _clean_job("course_prerequisites")
+clean_departments = _clean_job("departments")
+clean_exam_schedule = _clean_job("exam_schedule")
+clean_grades = _clean_job("grades")
 
 
 def write_clean_layer(spark: SparkSession, source_dir: str, tables: Iterable[str] = CORE_TABLES) -> dict[str, DataFrame]:
@@ -374,6 +373,26 @@ def attendance_streaks(spark, source_dir):
     return reports.attendance_streaks(clean(spark, source_dir, "attendance_records"))
 
 
+def course_prerequisite_readiness(spark, source_dir):
+    c = _clean_many(spark, source_dir, ["student_course_enrollments", "course_prerequisites", "semesters"])
+    return registry.course_prerequisite_readiness(*c.values())
+
+
+def department_scorecard(spark, source_dir):
+    names = ["departments", "students", "faculties", "courses", "attendance_records", "exam_results", "student_dropout_log"]
+    return registry.department_scorecard(*_clean_many(spark, source_dir, names).values())
+
+
+def student_transcripts(spark, source_dir):
+    c = _clean_many(spark, source_dir, ["exam_results", "grades", "courses"])
+    return registry.student_transcripts(c["exam_results"], c["grades"], star.dim_courses(c["courses"]))
+
+
+def exam_timetable_review(spark, source_dir):
+    names = ["exam_schedule", "semesters", "student_course_enrollments", "classrooms"]
+    return registry.exam_timetable_review(*_clean_many(spark, source_dir, names).values())
+
+
 # ------------------------------------------------------------------ quality
 
 def raw_quality_profile(spark, source_dir):
@@ -384,7 +403,7 @@ def raw_quality_profile(spark, source_dir):
 def rejected_rows_report(spark, source_dir):
     """Count dropped raw rows by table and reason; the rows go to a quarantine table."""
     names = [n for n in CORE_TABLES if n != "semesters"]
-    raw = {n: read_raw_table(spark, source_dir, n) for n in names}
+    raw = {n: read_raw_table(spark, source_dir, n, stored_text=RAW_ROW) for n in names}
     stored = _write_parquet(spark, quality.rejected_rows(raw), work_dir(spark, source_dir, "quarantine"))
     return quality.rejected_rows_report(stored)
 
@@ -465,14 +484,8 @@ def approx_heavy_courses(spark, source_dir, share: float = 0.01, counters: int =
 # ------------------------------------------------------------------ streaming
 
 def _stream_dir(spark, source_dir, name):
-    """A new run folder: each call streams the whole table from the start.
-
-    Resuming an interrupted stream is done by calling the functions of
-    :mod:`academart.streaming.jobs` again with the same folder.
-    """
-    import uuid
-
-    return work_dir(spark, source_dir, "stream", name, f"run-{uuid.uuid4().hex[:12]}")
+    """The stream's own folder for this source: a stopped run resumes there, and rows already read are not read again."""
+    return work_dir(spark, source_dir, "stream", name)
 
 
 def stream_clean_attendance(spark, source_dir):

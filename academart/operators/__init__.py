@@ -1,6 +1,5 @@
 """DataFrame -> DataFrame building blocks shared by the cleaners and reports."""
 
-from academart.operators.filters import drop_self_references, keep_matching, reject_values, require
 from academart.operators.dedup import dedupe, keep_first
 from academart.operators.aggregates import (
     conditional_rate,
@@ -11,23 +10,18 @@ from academart.operators.aggregates import (
     with_group_mean,
 )
 from academart.operators.joins import impute_by_nearest_mode, lookup_key, null_safe_join
-from academart.operators.numbering import dense_keys, with_sequence_id
+from academart.operators.numbering import with_sequence_id
 
 __all__ = [
     "conditional_rate",
     "dedupe",
-    "dense_keys",
-    "drop_self_references",
     "group_mean",
     "group_mode",
     "impute_by_nearest_mode",
     "impute_median",
     "keep_first",
-    "keep_matching",
     "lookup_key",
     "null_safe_join",
-    "reject_values",
-    "require",
     "with_deviation",
     "with_group_mean",
     "with_sequence_id",

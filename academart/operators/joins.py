@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from academart.operators.aggregates import group_mode
-
-# Above this many labels the modes are no longer shipped to every task.
-MAX_BROADCAST_LABELS = 10_000
+from academart.operators.numbering import exclusive_prefix_max
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
@@ -45,56 +43,24 @@ def impute_by_nearest_mode(df: DataFrame, label: str, value: str) -> DataFrame:
     Modes are taken per non-NULL label (ties to the smallest value).  A row
     with NULL label and non-NULL value gets the label with the smallest
     absolute difference, ties to the label that sorts first; with NULL value
-    or no modes at all it stays NULL.
+    or no modes at all it stays NULL.  The nearest mode at or below and at or
+    above each distinct value is a prefix maximum in value order, from below and
+    from above.
     """
     modes = group_mode(df, label, value, "__mode")
-    if modes.count() <= MAX_BROADCAST_LABELS:
-        return _nearest_broadcast(df, modes, label, value)
-    return _nearest_by_sort(df, modes, label, value)
-
-
-def _nearest_broadcast(df: DataFrame, modes: DataFrame, label: str, value: str) -> DataFrame:
-    """Ship the (size-checked) modes to every task as a literal array."""
-    rows = modes.select(F.col("__mode").alias("m"), F.col(label).alias("l")).collect()
-    v = F.col(value)
-    if not rows:
-        return df
-    arr = F.array(*[F.struct(F.lit(r["m"]).alias("m"), F.lit(r["l"]).alias("l")) for r in rows])
-    best = F.array_min(
-        F.transform(arr, lambda s: F.struct(F.abs(s["m"] - v).alias("d"), s["l"].alias("l")))
-    )["l"]
-    filled = F.when(F.col(label).isNull() & v.isNotNull(), best).otherwise(F.col(label))
-    return df.withColumn(label, filled)
-
-
-def _nearest_by_sort(df: DataFrame, modes: DataFrame, label: str, value: str) -> DataFrame:
-    """Exact nearest search for many labels: merge query values with mode values in value order."""
-    best = modes.groupBy(F.col("__mode").alias("v")).agg(F.min(label).alias("l"))
-    queries = (
-        df.filter(F.col(label).isNull() & F.col(value).isNotNull())
-        .select(F.col(value).alias("v"))
-        .distinct()
-        .withColumn("l", F.lit(None).cast("string"))
-    )
-    pts = best.withColumn("is_mode", F.lit(1)).unionByName(queries.withColumn("is_mode", F.lit(0)))
-    mode_pt = F.when(F.col("is_mode") == 1, F.struct("v", "l"))
-    w_before = Window.orderBy("v", F.col("is_mode").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    w_after = Window.orderBy("v", F.col("is_mode").desc()).rowsBetween(0, Window.unboundedFollowing)
-    near = (
-        pts.withColumn("lo", F.last(mode_pt, ignorenulls=True).over(w_before))
-        .withColumn("hi", F.first(mode_pt, ignorenulls=True).over(w_after))
-        .filter(F.col("is_mode") == 0)
-        .select(
-            F.col("v").alias("__q"),
-            F.array_min(
-                F.array_compact(
-                    F.array(
-                        F.when(F.col("lo").isNotNull(), F.struct((F.col("v") - F.col("lo.v")).alias("d"), F.col("lo.l").alias("l"))),
-                        F.when(F.col("hi").isNotNull(), F.struct((F.col("hi.v") - F.col("v")).alias("d"), F.col("hi.l").alias("l"))),
-                    )
-                )
-            )["l"].alias("__near"),
-        )
+    known = modes.groupBy(F.col("__mode").alias("__v")).agg(F.min(label).alias("__l"))
+    asked = df.filter(F.col(label).isNull() & F.col(value).isNotNull()).select(F.col(value).alias("__v")).distinct()
+    points = known.unionByName(asked.withColumn("__l", F.lit(None).cast("string"))).groupBy("__v").agg(F.min("__l").alias("__l"))
+    points = points.withColumn("__up", F.when(F.col("__l").isNotNull(), F.struct("__v", "__l")))
+    points = points.withColumn("__down", F.when(F.col("__l").isNotNull(), F.struct((-F.col("__v")).alias("__v"), "__l")))
+    points = exclusive_prefix_max(points, "__v", "__up", "__below")
+    points = exclusive_prefix_max(points.withColumn("__neg", -F.col("__v")), "__neg", "__down", "__above")
+    v = F.col("__v")
+    candidates = (
+        F.when(F.col("__l").isNotNull(), F.struct((v - v).alias("d"), F.col("__l").alias("l"))),
+        F.when(F.col("__below").isNotNull(), F.struct((v - F.col("__below.__v")).alias("d"), F.col("__below.__l").alias("l"))),
+        F.when(F.col("__above").isNotNull(), F.struct((-F.col("__above.__v") - v).alias("d"), F.col("__above.__l").alias("l"))),
     )
-    joined = df.join(near, (F.col(label).isNull()) & (df[value] == near["__q"]), "left")
+    near = points.select(v.alias("__q"), F.array_min(F.array_compact(F.array(*candidates)))["l"].alias("__near"))
+    joined = df.join(near, F.col(label).isNull() & (F.col(value) == F.col("__q")), "left")
     return joined.withColumn(label, F.coalesce(F.col(label), F.col("__near"))).drop("__q", "__near")

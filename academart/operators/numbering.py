@@ -41,12 +41,6 @@ def with_sequence_id(df: DataFrame, order: Iterable[Column], name: str) -> DataF
     return out.select((F.col("__offset") + local + 1).alias(name), *cols)
 
 
-def dense_keys(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Distinct non-NULL values of ``col`` numbered 1..N in ascending order."""
-    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    return with_sequence_id(values, [F.col(col).asc()], name)
-
-
 # Largest number of rows one generated array may hold when expanding weights.
 EXPAND_CHUNK = 4096
 

@@ -95,7 +95,8 @@ class Steps:
         self.dropped: list[DataFrame] = []
         if audit:
             data = [c for c in raw.columns if c != ORDER]
-            raw = raw.withColumn(RAW_ROW, F.to_json(F.struct(*data)))
+            if RAW_ROW not in raw.columns:
+                raw = raw.withColumn(RAW_ROW, F.to_json(F.struct(*data)))
         self._df = raw
         self._pending: dict[str, Column] = {}
 
@@ -321,66 +322,6 @@ def audit_table(name: str, raw: DataFrame) -> DataFrame:
     return out
 
 
-def clean_attendance_records(raw: DataFrame) -> DataFrame:
-    return clean_table("attendance_records", raw)
-
-
-def clean_classrooms(raw: DataFrame) -> DataFrame:
-    return clean_table("classrooms", raw)
-
-
-def clean_course_prerequisites(raw: DataFrame) -> DataFrame:
-    return clean_table("course_prerequisites", raw)
-
-
-def clean_courses(raw: DataFrame) -> DataFrame:
-    return clean_table("courses", raw)
-
-
-def clean_departments(raw: DataFrame) -> DataFrame:
-    return clean_table("departments", raw)
-
-
-def clean_exam_results(raw: DataFrame) -> DataFrame:
-    return clean_table("exam_results", raw)
-
-
-def clean_exam_schedule(raw: DataFrame) -> DataFrame:
-    return clean_table("exam_schedule", raw)
-
-
-def clean_faculties(raw: DataFrame) -> DataFrame:
-    return clean_table("faculties", raw)
-
-
-def clean_faculty_course_assignments(raw: DataFrame) -> DataFrame:
-    return clean_table("faculty_course_assignments", raw)
-
-
-def clean_feedback_responses(raw: DataFrame) -> DataFrame:
-    return clean_table("feedback_responses", raw)
-
-
-def clean_grades(raw: DataFrame) -> DataFrame:
-    return clean_table("grades", raw)
-
-
-def clean_semesters(raw: DataFrame) -> DataFrame:
-    return clean_table("semesters", raw)
-
-
-def clean_student_course_enrollments(raw: DataFrame) -> DataFrame:
-    return clean_table("student_course_enrollments", raw)
-
-
-def clean_student_dropout_log(raw: DataFrame) -> DataFrame:
-    return clean_table("student_dropout_log", raw)
-
-
-def clean_students(raw: DataFrame) -> DataFrame:
-    return clean_table("students", raw)
-
-
 def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Clean every table present; the cleaners are independent lazy plans."""
     return {name: clean_table(name, df) for name, df in raw.items()}

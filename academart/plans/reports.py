@@ -244,11 +244,6 @@ def fact_course_term_rollup(weighted_fact: DataFrame) -> DataFrame:
     )
 
 
-def fact_course_term_rollup_rows(fact: DataFrame) -> DataFrame:
-    """The same roll-up computed directly from stored fact rows."""
-    return fact.select(*FACT_COLUMNS).withColumn("__w", F.lit(1)).transform(fact_course_term_rollup)
-
-
 def monthly_course_attendance(attendance: DataFrame) -> DataFrame:
     df = attendance.filter(F.col("CourseID").isNotNull() & F.col("Date").isNotNull())
     agg = df.groupBy("CourseID", F.trunc("Date", "month").alias("month")).agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from academart.functions.text import null_tokens
-from academart.schemas import CORE_TABLES, RAW
+from academart.schemas import RAW
 
 ORDER = "_ord"
 
@@ -47,40 +47,18 @@ def tokens_to_null(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols, *rest)
 
 
-# Below this estimated size a scan is cheaper to clean in one task than to shuffle.
-SPREAD_MIN_BYTES = 1 << 20
+def read_raw_table(
+    spark: SparkSession, root: str, name: str, schema: StructType | None = None, stored_text: str | None = None
+) -> DataFrame:
+    """One raw table, typed, tokens as NULL, with ``_ord``.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a mid-sized scan over the cluster's cores before cleaning.
-
-    A table stored as one file with one row group is read by a single task,
-    which would then run every cleaning expression alone.  Tables of at
-    least ``cores`` x ``spark.sql.files.maxPartitionBytes`` already arrive
-    in many splits and tiny tables are cheaper to leave alone, so only the
-    range in between is hash-repartitioned.  The hash of the row position
-    keeps placement deterministic, so a retried task sees the same rows.
-    The decision uses Catalyst's size estimate of the scan (file sizes), so
-    it costs no job and no extra planning.
+    ``stored_text`` names a column that keeps each row as stored, as JSON.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("bB") or 128 << 20)
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < SPREAD_MIN_BYTES or size >= cores * split:
-        return df
-    return df.repartition(cores, F.col(f"{ORDER}.row"), F.col(f"{ORDER}.file"))
-
-
-def read_raw_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """One raw table, typed, tokens as NULL, with ``_ord``."""
     schema = schema or RAW[name]
     scan = spark.read.schema(schema).parquet(table_path(root, name))
-    return tokens_to_null(spread(with_source_order(scan)), schema)
-
-
-def read_raw_layer(spark: SparkSession, root: str, tables: Iterable[str] = CORE_TABLES) -> dict[str, DataFrame]:
-    return {name: read_raw_table(spark, root, name) for name in tables}
+    if stored_text:
+        scan = scan.withColumn(stored_text, F.to_json(F.struct(*schema.fieldNames())))
+    return tokens_to_null(with_source_order(scan), schema)
 
 
 def missing_tables(spark: SparkSession, root: str, tables: Iterable[str]) -> list[str]:

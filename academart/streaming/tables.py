@@ -28,7 +28,8 @@ class BatchTable:
     def read(self, before: int | None = None) -> DataFrame:
         if not _exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema + f", {BATCH} long")
-        df = self.spark.read.parquet(self.path)
+        # The declared schema lets a table be read whose first batch was cut short.
+        df = self.spark.read.schema(self.schema + f", {BATCH} long").parquet(self.path)
         return df.filter(F.col(BATCH) < before) if before is not None else df
 
 

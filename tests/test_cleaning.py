@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import collect, raw_frame
+from helpers import collect, raw_frame
 
 from academart.plans.cleaning import audit_table, clean_table
 

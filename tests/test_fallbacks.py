@@ -1,8 +1,9 @@
-"""Paths taken only beyond size limits or on missing input."""
+"""Nearest-mode search, scan settings and missing input."""
 
 import os
 import random
 import shutil
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,7 @@ from academart import jobs
 from academart.operators import joins
 
 
-def test_nearest_mode_fallback_matches_broadcast(spark, monkeypatch):
+def test_nearest_mode_matches_a_plain_search(spark):
     rng = random.Random(5)
     # Made-up rooms: a few typed capacities per label and untyped rooms to fill.
     rows = []
@@ -19,13 +20,23 @@ def test_nearest_mode_fallback_matches_broadcast(spark, monkeypatch):
         cap = rng.choice([None, 10, 20, 25, 30, 40, 50, 60, 75, 100, 120, -5])
         rows.append((f"r{i}", label, cap))
     df = spark.createDataFrame(rows, "RoomID string, ResourceType string, Capacity int")
-    direct = {r["RoomID"]: r["ResourceType"] for r in joins.impute_by_nearest_mode(df, "ResourceType", "Capacity").collect()}
-    monkeypatch.setattr(joins, "MAX_BROADCAST_LABELS", 0)
-    fallback = {r["RoomID"]: r["ResourceType"] for r in joins.impute_by_nearest_mode(df, "ResourceType", "Capacity").collect()}
-    assert fallback == direct
-    assert any(label is None for _, label, _ in rows) and all(
-        direct[room] is not None for room, label, cap in rows if cap is not None
-    )
+    got = {r["RoomID"]: r["ResourceType"] for r in joins.impute_by_nearest_mode(df, "ResourceType", "Capacity").collect()}
+    modes = {}
+    for label in {x[1] for x in rows if x[1]}:
+        caps = Counter(c for _, x, c in rows if x == label and c is not None)
+        modes[label] = min(caps, key=lambda c: (-caps[c], c))
+    for room, label, cap in rows:
+        want = label or (None if cap is None else min(modes, key=lambda x: (abs(modes[x] - cap), x)))
+        assert got[room] == want
+
+
+def test_scan_accepts_split_sizes_with_units(spark, data_root):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256m")
+    try:
+        assert jobs.clean_courses(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_layer_jobs_stop_when_a_table_is_missing(spark, data_root, scratch):

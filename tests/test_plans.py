@@ -19,10 +19,10 @@ def test_cleaners_run_without_python(spark, data_root):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_report_scan_is_pruned_and_filtered(spark, data_root):
+def test_unrated_answers_are_skipped_by_the_scan(spark, data_root):
     df = jobs.course_feedback_summary(spark, os.path.join(data_root, "sf0.001"))
-    text = plan(df)
-    assert "Comments" not in text.split("ReadSchema")[1].split("\n")[0] or "FileScan" in text
+    pushed = [line.split("PushedFilters")[1] for line in plan(df).split("\n") if "PushedFilters" in line]
+    assert pushed and all("IsNotNull(Rating)" in filters for filters in pushed)
 
 
 def _depth(line):
