@@ -12,6 +12,10 @@ against the hub it shares most signatures with, twice over, which joins
 groups of copies with about one check for each.  What is left to check are
 pairs that share a signature but are not connected yet.  Every pair above
 the threshold is thus either checked or already in one component.
+
+Whole sets travel only for pairs that pass a bound first: a set's *parity*
+has one bit per hash value, set if an odd number of its shingles fall there, and
+two sets differ in at least as many shingles as their parities in bits.
 """
 
 from __future__ import annotations
@@ -44,6 +48,7 @@ SLOTS = 1 << 21
 PARTS = 64
 #: Bits of the filter that tells which documents' sets to fetch; a full filter fetches more, never fewer.
 FILTER_BITS = 1 << 23
+PARITY_BITS = 2048
 _HASH_BITS = np.uint64(6)
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -85,6 +90,14 @@ def _set_ids(owner: np.ndarray, tokens: np.ndarray, n_rows: int) -> tuple[np.nda
     return sizes, mixed((sums[stops] - sums[stops - sizes]) ^ mixed(sizes.astype(np.uint64))).view(np.int64)
 
 
+def _parities(owner: np.ndarray, tokens: np.ndarray, n_rows: int) -> pa.Array:
+    """Each row's parity as a list of 64-bit words."""
+    bits = np.bincount(owner * PARITY_BITS + (tokens >> np.uint64(30)).astype(np.int64) % PARITY_BITS, minlength=n_rows * PARITY_BITS)
+    words64 = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+    cuts = np.arange(n_rows + 1, dtype=np.int32) * (PARITY_BITS // 64)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(words64))
+
+
 def _blocks(batch: pa.RecordBatch, width: int):
     data, offsets = text_bytes(batch.column(1))
     for a, b in row_blocks(offsets, BLOCK_BYTES):
@@ -96,16 +109,17 @@ def _measure(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
-        names = ["doc", "n_shingles", "set", "part", "counts"]
+        names = ["doc", "n_shingles", "set", "parity", "part", "counts"]
         for batch in batches:
             for a, b, owner, tokens in _blocks(batch, width):
                 sizes, sets = _set_ids(owner, tokens, b - a)
                 counts += np.bincount((tokens & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+                parities = _parities(owner, tokens, b - a)
                 nulls = [pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(sizes.astype(np.int64)), pa.array(sets), *nulls], names=names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(sizes.astype(np.int64)), pa.array(sets), parities, *nulls], names=names)
         if counts.any():
             blobs = [zlib.compress(x.tobytes(), 1) for x in np.split(counts, PARTS)]
-            nulls = [pa.nulls(PARTS, pa.int64())] * 3
+            nulls = [*[pa.nulls(PARTS, pa.int64())] * 3, pa.nulls(PARTS, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*nulls, pa.array(range(PARTS), pa.int32()), pa.array(blobs, pa.binary())], names=names)
 
     return run
@@ -266,9 +280,10 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
     does not name a group.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    measured = cut_lineage(texts.mapInArrow(_measure(width), "doc long, n_shingles long, set long, part int, counts binary"))
+    measured = cut_lineage(texts.mapInArrow(_measure(width), "doc long, n_shingles long, set long, parity array<long>, part int, counts binary"))
     per_doc = measured.filter("part is null").select("doc", "n_shingles", "set")
-    sets = per_doc.filter("n_shingles > 0").groupBy("set").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("size"))
+    sets = measured.filter("n_shingles > 0").groupBy("set")
+    sets = sets.agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
     classes, frequent = frequency_classes(measured)
 
     found = texts.mapInArrow(_index(width, classes, frequent, share), "signature long, set long").repartition("signature")
@@ -298,9 +313,12 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
                 other = rest.select("signature", F.col("set").alias("other"), F.col("label").alias("other_label"))
                 pairs = rest.join(other, "signature").filter("label < other_label").select(F.col("set").alias("a"), F.col("other").alias("b"))
         pairs = pairs.groupBy("a", "b").count()
-        size_a, size_b = (sets.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab")
-        pairs = pairs.join(size_a, "a").join(size_b, "b")
+        side_a, side_b = (sets.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+        pairs = pairs.join(side_a, "a").join(side_b, "b")
+        differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+        total = F.col("size_a") + F.col("size_b")
         pairs = pairs.filter(share[1] * F.least("size_a", "size_b") >= share[0] * F.greatest("size_a", "size_b"))
+        pairs = pairs.filter(share[1] * (total - differ) >= share[0] * (total + differ))
         if attempt < 2:
             pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         pairs = cut_lineage(pairs.select("a", "b"))
