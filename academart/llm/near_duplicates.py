@@ -299,17 +299,22 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
     check = _Checker(texts, sets, width, share)
     group = per_doc.select(F.lit(None).cast("long").alias("set"), F.lit(None).cast("long").alias("label")).limit(0)
     links = None
+    whole = Window.partitionBy("signature")
+    undecided = shared.select("signature", "set")
     for attempt in range(3):
-        labelled = shared.join(group, "set", "left").select("signature", "set", F.coalesce("label", "set").alias("label"))
         if attempt == 0:
             pairs = shared.filter("hub != set").select(F.col("hub").alias("a"), F.col("set").alias("b"))
         else:
-            ends = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min_by("set", "label").alias("hub"))
-            split = ends.filter("low != high")
+            # Signatures whose sets are all connected need no further look; only the others stay.
+            label = F.coalesce("label", "set").alias("label")
+            labelled = undecided.join(group, "set", "left").select("signature", "set", label)
+            ends = labelled.withColumns({"low": F.min("label").over(whole), "high": F.max("label").over(whole)})
+            rest = cut_lineage(ends.filter("low != high").select("signature", "set", "label", "low"))
+            undecided = rest.select("signature", "set")
             if attempt == 1:
-                pairs = labelled.join(split, "signature").filter("label != low").select(F.col("hub").alias("a"), F.col("set").alias("b"))
+                lowest = F.min(F.when(F.col("label") == F.col("low"), F.col("set"))).over(whole)
+                pairs = rest.withColumn("hub", lowest).filter("label != low").select(F.col("hub").alias("a"), F.col("set").alias("b"))
             else:
-                rest = cut_lineage(labelled.join(split, "signature", "left_semi"))
                 other = rest.select("signature", F.col("set").alias("other"), F.col("label").alias("other_label"))
                 pairs = rest.join(other, "signature").filter("label < other_label").select(F.col("set").alias("a"), F.col("other").alias("b"))
         pairs = pairs.groupBy("a", "b").count()
