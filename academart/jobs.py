@@ -2,9 +2,9 @@
 
 ``source_dir`` holds the raw tables as ``<name>.parquet``.  Jobs that
 produce a layer write it under the session's shared folder (see
-:mod:`academart.session`) in a place derived from ``source_dir``, replace
-what an earlier run wrote there, and return the written table read back,
-so the returned DataFrame has short lineage.  Report jobs return lazy
+:mod:`academart.session`) in a place derived from ``source_dir``, each run as
+a new version, and return the written table read back, so the returned
+DataFrame has short lineage and outlives later runs.  Report jobs return lazy
 DataFrames.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +43,10 @@ PARALLEL_WRITES = 6
 
 
 def _write_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Write a new version of a table below ``path``; results of earlier runs stay readable."""
+    version = f"{path}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return spark.read.schema(df.schema).parquet(version)
 
 
 def _in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -431,12 +435,11 @@ def prerequisite_closure(spark, source_dir):
 
 
 def prerequisite_cycles(spark, source_dir):
-    return prq.prerequisite_cycles(prerequisite_closure(spark, source_dir))
+    return prq.prerequisite_cycles(_edges(spark, source_dir))
 
 
 def course_prerequisite_depth(spark, source_dir):
-    edges = _edges(spark, source_dir)
-    return prq.course_prerequisite_depth(edges, prq.prerequisite_closure(edges))
+    return prq.course_prerequisite_depth(_edges(spark, source_dir))
 
 
 def prerequisite_components(spark, source_dir):

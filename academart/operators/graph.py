@@ -79,27 +79,23 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         labels = hop
 
 
-def longest_path_depth(edges: DataFrame, nodes: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Edges on the longest path out of each node of an acyclic edge set.
+def peel(edges: DataFrame, src: str = "src", dst: str = "dst") -> tuple[DataFrame, DataFrame]:
+    """Settle nodes whose successors are all settled, round by round.
 
-    ``nodes`` (column ``node``) must contain every node of ``edges``, and no
-    node may reach a cycle.  Rounds relax depth(v) = 1 + max depth of its
-    successors until nothing changes; the number of rounds is the longest
-    path plus one.  Output columns: node, depth.
+    Returns (node, depth) of the settled nodes, depth being the edges on the
+    longest path out of the node, and the edges (src, dst) between the others:
+    exactly the nodes that reach a cycle.  Each round reads only the edges
+    that are still open, and there is one round for each depth.
     """
-    e = _materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
-    depth = _materialize(nodes.select("node").distinct().withColumn("depth", F.lit(0)))
-    while True:
-        succ = (
-            e.join(depth, e["b"] == depth["node"])
-            .groupBy(e["a"].alias("node"))
-            .agg((F.max("depth") + 1).alias("cand"))
-        )
-        nxt = depth.join(succ, "node", "left").select(
-            "node", F.greatest(F.col("depth"), F.coalesce(F.col("cand"), F.lit(0))).alias("depth")
-        )
-        nxt = _materialize(nxt)
-        changed = nxt.join(depth.withColumnRenamed("depth", "old"), "node").filter(F.col("depth") != F.col("old"))
-        if changed.isEmpty():
-            return nxt
-        depth = nxt
+    left = _materialize(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
+    nodes = left.select(F.col("src").alias("node")).union(left.select("dst")).distinct()
+    done = _materialize(nodes.join(left.select(F.col("src").alias("node")), "node", "left_anti").withColumn("depth", F.lit(0)))
+    depths, depth = done, 0
+    while not done.isEmpty():
+        depth += 1
+        rest = _materialize(left.join(done.select(F.col("node").alias("dst")), "dst", "left_anti").select("src", "dst"))
+        open_nodes = left.select(F.col("src").alias("node")).distinct()
+        done = _materialize(open_nodes.join(rest.select(F.col("src").alias("node")), "node", "left_anti").withColumn("depth", F.lit(depth)))
+        depths = depths.unionByName(done)
+        left = rest
+    return depths, left

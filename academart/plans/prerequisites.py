@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from academart.operators.graph import connected_components, longest_path_depth, transitive_closure
+from academart.operators.graph import connected_components, peel, transitive_closure
 
 
 def prerequisite_edges(prereqs: DataFrame) -> DataFrame:
@@ -20,10 +20,6 @@ def prerequisite_edges(prereqs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-
-
 def prerequisite_closure(edges: DataFrame) -> DataFrame:
     closure = transitive_closure(edges)
     return closure.select(
@@ -31,27 +27,24 @@ def prerequisite_closure(edges: DataFrame) -> DataFrame:
     )
 
 
-def prerequisite_cycles(closure: DataFrame) -> DataFrame:
+def prerequisite_cycles(edges: DataFrame) -> DataFrame:
+    """Courses that require themselves through others, with their shortest cycle.
+
+    Paths are searched only among courses that reach a cycle and are reached from one.
+    """
+    _, reaching = peel(edges)
+    _, core = peel(reaching, "dst", "src")
+    closure = prerequisite_closure(core.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return closure.filter(F.col("CourseID") == F.col("AncestorCourseID")).select(
         "CourseID", F.col("min_depth").alias("cycle_length")
     )
 
 
-def course_prerequisite_depth(edges: DataFrame, closure: DataFrame) -> DataFrame:
+def course_prerequisite_depth(edges: DataFrame) -> DataFrame:
     """Longest chain per course; NULL when a chain reaches a course on a cycle."""
-    on_cycle = prerequisite_cycles(closure).select(F.col("CourseID").alias("node"))
-    reaches_cycle = (
-        closure.join(on_cycle, closure["AncestorCourseID"] == on_cycle["node"], "left_semi")
-        .select(F.col("CourseID").alias("node"))
-        .unionByName(on_cycle)
-        .distinct()
-    )
-    nodes = _nodes(edges)
-    acyclic_nodes = nodes.join(reaches_cycle, "node", "left_anti")
-    acyclic_edges = edges.join(reaches_cycle, edges["src"] == reaches_cycle["node"], "left_anti")
-    depth = longest_path_depth(acyclic_edges, acyclic_nodes)
-    out = nodes.join(depth, "node", "left")
-    return out.select(F.col("node").alias("CourseID"), F.col("depth").cast("int").alias("depth"))
+    settled, reaching = peel(edges)
+    endless = reaching.select(F.col("src").alias("node")).distinct().withColumn("depth", F.lit(None).cast("int"))
+    return settled.unionByName(endless).select(F.col("node").alias("CourseID"), "depth")
 
 
 def prerequisite_components(edges: DataFrame) -> DataFrame:

@@ -46,14 +46,13 @@ def test_closure_and_cycles(spark):
     closure = prq.prerequisite_closure(edges_df(spark, EDGES))
     got = {(r["CourseID"], r["AncestorCourseID"]): r["min_depth"] for r in closure.collect()}
     assert got == expect
-    cycles = {r["CourseID"]: r["cycle_length"] for r in prq.prerequisite_cycles(closure).collect()}
+    cycles = {r["CourseID"]: r["cycle_length"] for r in prq.prerequisite_cycles(edges_df(spark, EDGES)).collect()}
     assert cycles == {"X": 2, "Y": 2, "P": 3, "Q": 3, "R": 3}
 
 
 def test_depth_and_components(spark):
     e = edges_df(spark, EDGES)
-    closure = prq.prerequisite_closure(e)
-    depth = {r["CourseID"]: r["depth"] for r in prq.course_prerequisite_depth(e, closure).collect()}
+    depth = {r["CourseID"]: r["depth"] for r in prq.course_prerequisite_depth(e).collect()}
     assert depth == {"A": 3, "B": 2, "C": 1, "D": 0, "M": 5, "N": 4, "X": None, "Y": None, "P": None, "Q": None,
                      "R": None, "S": None, "K": 1, "L": 0}
     comp = {r["CourseID"]: (r["component"], r["component_size"]) for r in prq.prerequisite_components(e).collect()}

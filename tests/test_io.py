@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
 from academart.schemas import CLEAN, RAW, STAR
 from academart.sources import csv as csvio
 from academart.sources.warehouse import CatalogTarget, publish
-from academart.sources.workbook import decode_workbook, read_workbooks, split_sheets
+from academart.sources.workbook import cell_text, decode_workbook, extract, read_workbooks, split_sheets
 from workbooks import write_xlsx
 
 
@@ -53,8 +54,8 @@ def test_workbook_decoder(spark, scratch):
         "Semesters": [["SemesterID", "AcademicYear"], ["SEM1", 2021]],
     })
     rows = list(decode_workbook(book))
-    assert rows[1] == (" Exam Results", 2, [" S0001", "71", "2023-01-01"])
-    assert rows[2] == (" Exam Results", 3, ["S0002", None, "TBD"])
+    assert rows[1] == (0, " Exam Results", 2, [" S0001", "71", "2023-01-01"])
+    assert rows[2] == (0, " Exam Results", 3, ["S0002", None, "TBD"])
     folder = os.path.join(scratch, "books")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.xlsx"), "wb") as fh:
@@ -65,6 +66,28 @@ def test_workbook_decoder(spark, scratch):
     assert tables["semesters"].select("AcademicYear").collect()[0][0] == 2021
 
 
+def test_later_sheets_and_later_listed_workbooks_win(spark, scratch):
+    paths = []
+    for name, sheets in {
+        "b.xlsx": {"Semesters": [["SemesterID"], ["old"]], "Exam Results": [["StudentID"], ["first"]], "exam results ": [["StudentID"], ["second"]]},
+        "a.xlsx": {"Semesters": [["SemesterID"], ["new"]]},
+    }.items():
+        paths.append(os.path.join(scratch, name))
+        with open(paths[-1], "wb") as fh:
+            fh.write(write_xlsx(sheets))
+    tables, missing = extract(spark, [*paths, scratch + "/none.xlsx"], {n: RAW[n] for n in ("semesters", "exam_results")})
+    assert missing == [scratch + "/none.xlsx"]
+    assert [r[0] for r in tables["semesters"].select("SemesterID").collect()] == ["new"]
+    assert [r[0] for r in tables["exam_results"].select("StudentID").collect()] == ["second"]
+
+
+def test_cell_text_without_phonetic_hints():
+    # A made-up cell with two formatted runs, a phonetic hint and two escapes.
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    cell = f"<si {ns}><r><t>東</t></r><r><t>京_x000D__x005F_x0041_</t></r><rPh sb='0' eb='2'><t>トウキョウ</t></rPh></si>"
+    assert cell_text(ElementTree.fromstring(cell)) == "東京\r_x0041_"
+
+
 def test_publish_replaces_then_appends(spark, scratch):
     star = {}
     for name, schema in STAR.items():
