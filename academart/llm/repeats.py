@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ ANCHOR_BYTES = 32
 BLOCK_BYTES = 1 << 21
 _PLACE = np.uint64((1 << 22) - 1)
 #: Bytes of segments that are put in suffix order at once; one anchor's segments always stay together.
-SUFFIX_BYTES = 1 << 23
+SUFFIX_BYTES = 1 << 21
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -201,6 +202,17 @@ def _compare_segments(length: int):
     return run
 
 
+def _per_block(work):
+    """Like ``per_batch``, in blocks of ``BLOCK_BYTES`` of text (the second column)."""
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        offsets = np.append(0, np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64))
+        for a, b in row_blocks(offsets, BLOCK_BYTES):
+            yield from work(batch.slice(a, b - a))
+
+    return per_batch(blocks)
+
+
 def _fetch_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """(doc, text, wanted segments) rows to one row per segment, with its bytes."""
     data, offsets = text_bytes(batch.column(1))
@@ -227,18 +239,21 @@ def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     rows = np.repeat(np.arange(batch.num_rows), found.value_lengths().fill_null(0).to_numpy())
     starts, sizes = (x.to_numpy() for x in found.flatten().flatten())
     lengths = np.diff(offsets)
-    rows, starts, stops = merge_spans(rows, starts, np.minimum(starts + sizes, lengths[rows]))
+    stops = np.minimum(starts + sizes, lengths[rows])
+    within = starts < stops  # another row of the same id may be longer
+    rows, starts, stops = merge_spans(rows[within], starts[within], stops[within])
+    removed = np.bincount(rows, weights=stops - starts, minlength=batch.num_rows).astype(np.int64)
     change = np.zeros(len(data) + 1, np.int8)
     change[offsets[rows] + starts] += 1
     change[offsets[rows] + stops] -= 1
     kept = np.cumsum(change[:-1], dtype=np.int8) == 0
-    left = np.append(0, np.cumsum(kept))[offsets]
+    left = np.append(0, np.cumsum(lengths - removed))
     texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[kept])])
     yield pa.RecordBatch.from_arrays(
         [
             batch.column(0),
             pa.array(lengths),
-            pa.array(lengths - np.diff(left)),
+            pa.array(removed),
             pa.array(np.bincount(rows, minlength=batch.num_rows).astype(np.int64)),
             texts.cast(pa.binary()),
         ],
@@ -277,7 +292,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     compared = (
         by_doc.join(wanted, "doc", "left")
         .select("doc", "text", "wanted")
-        .mapInArrow(per_batch(_fetch_bytes), "anchor long, doc long, start long, bytes binary")
+        .mapInArrow(_per_block(_fetch_bytes), "anchor long, doc long, start long, bytes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc", "start")
         .mapInArrow(_compare_segments(length), "doc long, start long, size long")
@@ -287,7 +302,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     return (
         by_doc.join(spans, "doc", "left")
         .select("doc", "text", "spans")
-        .mapInArrow(per_batch(_cut_out), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(_per_block(_cut_out), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("doc", id_col)
     )
 
