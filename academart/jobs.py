@@ -255,9 +255,9 @@ def publish_star_schema(spark: SparkSession, source_dir: str, target=None, mode:
 def warehouse_refresh(spark: SparkSession, source_dir: str, target=None) -> DataFrame:
     """Raw tables -> raw layer -> clean layer -> star -> published tables, in replace mode.
 
-    Stops before writing anything if a raw table is missing.  Every step
-    replaces its outputs, so a run restarted after a failure publishes the
-    same tables as one clean run.
+    Stops before writing anything if a raw table is missing.  Every run
+    writes its layers anew and replaces the published tables, so a run
+    restarted after a failure publishes the same tables as one clean run.
     """
     _require_tables(spark, source_dir, CORE_TABLES)
     ingest_raw_tables(spark, source_dir).collect()
