@@ -15,7 +15,8 @@ the threshold is thus either checked or already in one component.
 
 Whole sets travel only for pairs that pass a bound first: a set's *parity*
 has one bit per hash value, set if an odd number of its shingles fall there, and
-two sets differ in at least as many shingles as their parities in bits.
+two sets differ in at least as many shingles as their parities in bits.  Long
+texts have wider parities, or all of theirs would look alike.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from academart.llm.common import (
@@ -48,6 +49,7 @@ SLOTS = 1 << 21
 PARTS = 64
 #: Bits of the filter that tells which documents' sets to fetch; a full filter fetches more, never fewer.
 FILTER_BITS = 1 << 23
+#: Bits of a parity; sets of so many shingles or more have twice as many, and so on.
 PARITY_BITS = 2048
 _HASH_BITS = np.uint64(6)
 _WHITE = np.zeros(256, bool)
@@ -91,11 +93,34 @@ def _set_ids(owner: np.ndarray, tokens: np.ndarray, n_rows: int) -> tuple[np.nda
 
 
 def _parities(owner: np.ndarray, tokens: np.ndarray, n_rows: int) -> pa.Array:
-    """Each row's parity as a list of 64-bit words."""
-    bits = np.bincount(owner * PARITY_BITS + (tokens >> np.uint64(30)).astype(np.int64) % PARITY_BITS, minlength=n_rows * PARITY_BITS)
-    words64 = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
-    cuts = np.arange(n_rows + 1, dtype=np.int32) * (PARITY_BITS // 64)
-    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(words64))
+    """Each row's parity as a list of 64-bit words, with more bits than the row has shingles."""
+    doublings = np.maximum(np.frexp(np.bincount(owner, minlength=n_rows) / PARITY_BITS)[1], 0)
+    widths = PARITY_BITS << doublings.astype(np.int64)
+    cuts = np.append(0, np.cumsum(widths))
+    bits = cuts[owner] + (tokens >> np.uint64(30)).astype(np.int64) % widths[owner]
+    words64 = np.zeros(cuts[-1] >> 6, np.uint64)
+    np.bitwise_xor.at(words64, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
+    return pa.ListArray.from_arrays(pa.array((cuts >> 6).astype(np.int32)), pa.array(words64.view(np.int64)))
+
+
+def _xor(x: Column, y: Column) -> Column:
+    return x.bitwiseXOR(y)
+
+
+def _folded(parity: Column, other: Column) -> Column:
+    """A parity at the width of ``other``, where that is half as wide."""
+    width = F.size(other)
+    halves = F.zip_with(F.slice(parity, 1, width), F.slice(parity, width + 1, width), _xor)
+    return F.when(F.size(parity) > width, halves).otherwise(parity)
+
+
+def _may_be_similar(share: tuple[int, int]) -> Column:
+    """Whether sizes and parities of a pair allow a similarity of ``share``; parities more than one doubling apart say nothing."""
+    a, b, total = F.col("parity_a"), F.col("parity_b"), F.col("size_a") + F.col("size_b")
+    apart = F.greatest(F.size(a), F.size(b)) > 2 * F.least(F.size(a), F.size(b))
+    differ = F.aggregate(F.zip_with(_folded(a, b), _folded(b, a), _xor), F.lit(0), lambda n, x: n + F.bit_count(x))
+    sizes = share[1] * F.least("size_a", "size_b") >= share[0] * F.greatest("size_a", "size_b")
+    return sizes & (apart | (share[1] * (total - differ) >= share[0] * (total + differ)))
 
 
 def _blocks(batch: pa.RecordBatch, width: int):
@@ -319,11 +344,7 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
                 pairs = rest.join(other, "signature").filter("label < other_label").select(F.col("set").alias("a"), F.col("other").alias("b"))
         pairs = pairs.groupBy("a", "b").count()
         side_a, side_b = (sets.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
-        pairs = pairs.join(side_a, "a").join(side_b, "b")
-        differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-        total = F.col("size_a") + F.col("size_b")
-        pairs = pairs.filter(share[1] * F.least("size_a", "size_b") >= share[0] * F.greatest("size_a", "size_b"))
-        pairs = pairs.filter(share[1] * (total - differ) >= share[0] * (total + differ))
+        pairs = pairs.join(side_a, "a").join(side_b, "b").filter(_may_be_similar(share))
         if attempt < 2:
             pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         pairs = cut_lineage(pairs.select("a", "b"))

@@ -104,6 +104,16 @@ def test_groups_equal_a_full_comparison(spark, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+def test_long_texts_are_compared_at_equal_parity_widths(spark):
+    rng = np.random.default_rng(9)
+    base = [f"w{x}" for x in rng.integers(0, 10**9, 2300)]
+    texts = [" ".join(base[:size]) for size in (2300, 1900, 1500, 1100)] + [" ".join(base[::-1])]
+    got = near_duplicates.similar_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4}  # 1100 / 1500 is below 0.75
+    loose = near_duplicates.similar_groups(documents(spark, [texts[0], " ".join(base[:600])]), share=(1, 4)).collect()
+    assert {r.component_id for r in loose} == {0}
+
+
 def test_leaks_are_found_despite_edits(spark):
     rng = random.Random(5)
     items = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(25)) for _ in range(5)]
