@@ -25,8 +25,9 @@ from academart.plans.cleaning import RAW_ROW, clean_table
 from academart.schemas import CLEAN, CORE_TABLES, RAW, STAR, STAR_LOAD_ORDER
 from academart.session import work_dir
 from academart.sources import csv as csvio
-from academart.sources.raw import missing_tables, read_raw_table, table_path
+from academart.sources.raw import ORDER, missing_tables, read_raw_table, table_path
 from academart.sources.warehouse import CatalogTarget, publish
+from academart.sources.workbook import extract
 
 # Clean tables the star schema reads.
 STAR_INPUTS = (
@@ -95,6 +96,28 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, tables: Iterable[str
     return out
 
 
+def _store_raw(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write tables with ``_ord`` as ``<folder>/<name>.parquet`` in that order; one without rows is left out."""
+    for name, df in tables.items():
+        if not df.isEmpty():
+            df.orderBy(ORDER).drop(ORDER).write.parquet(table_path(folder, name))
+
+
+def ingest_workbooks(spark: SparkSession, workbooks: list[str], folder: str) -> list[str]:
+    """Turn workbooks into a source folder for the other jobs; returns the workbooks that were missing.
+
+    A later listed workbook replaces the sheets of an earlier one.
+    """
+    tables, missing = extract(spark, workbooks, RAW)
+    _store_raw(tables, folder)
+    return missing
+
+
+def ingest_csv(spark: SparkSession, csv_files: dict[str, str], folder: str) -> None:
+    """Turn CSV files, given by table name, into a source folder for the other jobs."""
+    _store_raw({name: csvio.read_csv(spark, path, RAW[name], ordered=True) for name, path in csv_files.items()}, folder)
+
+
 def _clean_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return _write_parquet(spark, clean(spark, source_dir, name), work_dir(spark, source_dir, "clean", name))

@@ -109,8 +109,9 @@ KEY_SETS = {
 def orphan_reference_report(clean: Mapping[str, DataFrame]) -> DataFrame:
     """Per reference column: rows and distinct values matching no key.
 
-    All references are unioned into (table, column, kind, value) and checked
-    with a single anti-join against the union of the four key sets.
+    All references are counted by (table, column, value) first, so that a
+    frequent value is one row, and then checked with a single anti-join
+    against the union of the four key sets.
     """
     spark: SparkSession = next(iter(clean.values())).sparkSession
     refs = _union(
@@ -119,12 +120,13 @@ def orphan_reference_report(clean: Mapping[str, DataFrame]) -> DataFrame:
             for t, c, k in REFERENCES
         ]
     ).filter(F.col("value").isNotNull())
+    refs = refs.groupBy("table_name", "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
     keys = _union(
         [clean[t].select(F.lit(k).alias("kind"), F.col(c).alias("value")).distinct() for k, (t, c) in KEY_SETS.items()]
     ).filter(F.col("value").isNotNull())
     orphans = refs.join(keys, ["kind", "value"], "left_anti")
     counts = orphans.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("value").alias("orphan_values")
+        F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")
     )
     names = spark.createDataFrame([(t, c) for t, c, _ in REFERENCES], "table_name string, column_name string")
     out = names.join(counts, ["table_name", "column_name"], "left")

@@ -6,8 +6,10 @@ from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
+from academart import jobs
 from academart.schemas import CLEAN, RAW, STAR
 from academart.sources import csv as csvio
+from academart.sources.raw import read_raw_table
 from academart.sources.warehouse import CatalogTarget, publish
 from academart.sources.workbook import cell_text, decode_workbook, extract, read_workbooks, split_sheets
 from workbooks import write_xlsx
@@ -81,6 +83,21 @@ def test_later_sheets_and_later_listed_workbooks_win(spark, scratch):
     assert [r[0] for r in tables["exam_results"].select("StudentID").collect()] == ["second"]
 
 
+def test_workbooks_and_csv_become_a_source_folder(spark, scratch):
+    raw = [["CourseID", "Title"], *[[f"C{i % 50}", f"name {i}"] for i in range(200)]]  # every id four times
+    book, text = os.path.join(scratch, "registry.xlsx"), os.path.join(scratch, "courses.csv")
+    with open(book, "wb") as fh:
+        fh.write(write_xlsx({" Courses": raw}))
+    with open(text, "w") as fh:
+        fh.writelines(",".join([r[0], r[1], *[""] * (len(RAW["courses"]) - 2)]) + "\n" for r in [RAW["courses"].fieldNames(), *raw[1:]])
+    assert jobs.ingest_workbooks(spark, [book, scratch + "/none.xlsx"], scratch + "/from_books") == [scratch + "/none.xlsx"]
+    jobs.ingest_csv(spark, {"courses": text}, scratch + "/from_csv")
+    for folder in ("from_books", "from_csv"):
+        assert os.listdir(f"{scratch}/{folder}") == ["courses.parquet"]
+        rows = read_raw_table(spark, f"{scratch}/{folder}", "courses").orderBy("_ord").select("CourseID", "Title").collect()
+        assert [list(r) for r in rows] == raw[1:]
+
+
 def test_cell_text_without_phonetic_hints():
     # A made-up cell with two formatted runs, a phonetic hint and two escapes.
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
