@@ -10,12 +10,14 @@ same way, so no task sees all pages of a large site.
 
 Slots are of three kinds by the elements around them: those in menus,
 headers, footers, sidebars, notices, adverts, forms and comments; those in a
-marked article; and others.  The main text is what the wrapper's article
-slots match or, in a page that marks none, its other slots.
+marked article; and others.  A marked article is the main text.  In a page
+that marks none it is what varies in the other slots: a text that most pages
+of the host have in the same slot of their wrapper belongs to the template.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import sys
@@ -28,14 +30,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from academart.llm.common import per_batch, ship_by_value
+from academart.llm.common import cut_lineage, per_batch, ship_by_value
 
 #: Slots outside and inside a marked article, and slots that hold no main text.
 SLOT, MAIN_SLOT, ASIDE_SLOT = "#", "#main", "#aside"
 #: Longest group of tokens that is looked for as a repeat.
 LONGEST_REPEAT = 12
-#: Seconds after which matching a page with its site's wrapper gives way to the page's own.
+#: Seconds after which a page counts as not matched by its site's wrapper.
 MATCH_SECONDS = 2
+#: Different pages that must share a text before it can belong to the template; two may just be copies.
+TEMPLATE_PAGES = 3
 SALTS = 16
 _TOKEN = regex.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
@@ -191,31 +195,79 @@ def compile_wrapper(wrapper: str) -> tuple[regex.Pattern, dict[str, str], list[s
     return regex.compile(write(load(wrapper))), alphabet, slots
 
 
-def apply_wrapper(wrapper: str | None, found: list[tuple[str, str]]) -> str:
-    """The main text of a page's tokens, blocks in page order joined by a space."""
-    own = json.dumps([name for name, _ in found])
-    for candidate in (wrapper, own):
-        if candidate is None:
-            continue
-        pattern, alphabet, slots = compile_wrapper(candidate) if candidate != own else compile_wrapper.__wrapped__(own)
-        text = "".join(alphabet.get(name, "\0") for name, _ in found)
-        try:
-            match = pattern.fullmatch(text, timeout=MATCH_SECONDS)
-        except TimeoutError:
-            match = None
-        if match:
-            filled = {kind: [i for g, k in enumerate(slots, 1) if k == kind for i in match.starts(g)] for kind in (MAIN_SLOT, SLOT)}
-            return " ".join(found[i][1] for i in sorted(filled[MAIN_SLOT] or filled[SLOT]))
-    return ""
+def filled_slots(wrapper: str, names: list[str]) -> dict[int, int]:
+    """For each ``SLOT`` token of a page its number in the wrapper's slots; empty if the wrapper does not match in time."""
+    pattern, alphabet, slots = compile_wrapper(wrapper)
+    try:
+        match = pattern.fullmatch("".join(alphabet.get(name, "\0") for name in names), timeout=MATCH_SECONDS)
+    except TimeoutError:
+        match = None
+    return {i: g for g, kind in enumerate(slots, 1) if kind == SLOT for i in match.starts(g)} if match else {}
+
+
+def text_hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(maxsize=1024)
+def _template(texts: str) -> frozenset[tuple[int, int]]:
+    return frozenset((x["slot"], x["text"]) for x in json.loads(texts))
+
+
+def apply_wrapper(wrapper: str | None, template: str | None, found: list[tuple[str, str]]) -> str:
+    """The main text of a page's tokens, blocks in page order joined by a space.
+
+    ``template`` holds the slots and hashes of the host's constant texts (as
+    JSON).  If nothing else is left of a page, they stay.
+    """
+    marked = [text for name, text in found if name == MAIN_SLOT]
+    if marked:
+        return " ".join(marked)
+    blocks = [(i, text) for i, (name, text) in enumerate(found) if name == SLOT]
+    varying = []
+    if blocks and wrapper and template:
+        slots, constant = filled_slots(wrapper, [name for name, _ in found]), _template(template)
+        varying = [text for i, text in blocks if (slots.get(i), text_hash(text)) not in constant]
+    return " ".join(varying or [text for _, text in blocks])
+
+
+def _outlines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """(host, html) rows to the distinct outlines of a host's pages in the batch.
+
+    An outline is a page's token names, the hashes of its ``SLOT`` texts and,
+    if it has any, a hash of all its text, which tells pages from copies.
+    """
+    seen = set()
+    for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        found = tokens(page or "")
+        texts = tuple(text_hash(text) for name, text in found if name == SLOT)
+        seen.add((host, json.dumps([name for name, _ in found]), texts, text_hash("\n".join(text for _, text in found)) if texts else 0))
+    kinds = {"host": pa.string(), "names": pa.string(), "texts": pa.list_(pa.int64()), "page": pa.int64()}
+    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*sorted(seen), strict=True), kinds.values(), strict=True)], names=list(kinds))
 
 
 def _streams(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """(host, html) rows to each distinct folded token stream of a host in the batch."""
-    seen = {(host, json.dumps(fold([name for name, _ in tokens(page or "")]))) for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True)}
+    """(host, names) rows to each distinct folded token stream of a host in the batch."""
+    seen = {(host, json.dumps(fold(json.loads(names)))) for host, names in set(zip(*(c.to_pylist() for c in batch.columns), strict=True))}
     hosts, found = zip(*sorted(seen), strict=True)
     yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.string())], names=["host", "wrapper"])
 
 
+def _fillings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """(host, names, texts, wrapper) rows to the texts in each slot of a page, once each, and a null text for the slot itself."""
+    rows = []
+    for host, names, texts, wrapper in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        names = json.loads(names)
+        slots = filled_slots(wrapper, names)
+        places = [i for i, name in enumerate(names) if name == SLOT]
+        if slots:
+            found = {(slots[i], text) for i, text in zip(places, texts, strict=True)}
+            rows += [(host, slot, text) for slot, text in found | {(slot, None) for slot, _ in found}]
+    if rows:
+        kinds = {"host": pa.string(), "slot": pa.int32(), "text": pa.int64()}
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)], names=list(kinds))
+
+
 def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted (host, wrapper) rows to one wrapper for each host."""
     at, merged = None, None
@@ -235,12 +287,26 @@ def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper for each host of (host, html) rows: host, wrapper (as JSON)."""
+    """One wrapper for each host of (host, html) rows: host, wrapper and template (both as JSON).
+
+    The template lists the texts that more than half of the different pages
+    with a slot have in it, each with the slot's number; it is null if there are none.
+    """
     kind = "host string, wrapper string"
-    streams = pages.select("host", "html").mapInArrow(per_batch(_streams), kind).distinct()
+    outlines = pages.select("host", "html").mapInArrow(per_batch(_outlines), "host string, names string, texts array<long>, page long")
+    outlines = cut_lineage(outlines.distinct())
+    streams = outlines.select("host", "names").mapInArrow(per_batch(_streams), kind).distinct()
     salt = F.pmod(F.xxhash64("wrapper"), F.lit(SALTS))
     parts = streams.repartition("host", salt).sortWithinPartitions("host", salt, "wrapper").mapInArrow(_merge_all, kind)
-    return parts.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(_merge_all, kind)
+    wrappers = cut_lineage(parts.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(_merge_all, kind))
+
+    unmarked = outlines.filter(F.size("texts") > 0).join(wrappers, "host").select("host", "names", "texts", "wrapper")
+    counts = unmarked.mapInArrow(per_batch(_fillings), "host string, slot int, text long").groupBy("host", "slot", "text").agg(F.count("*").alias("n"))
+    counts = cut_lineage(counts.filter(F.col("n") >= TEMPLATE_PAGES))
+    slots = counts.filter("text is null").select("host", "slot", F.col("n").alias("pages"))
+    constant = counts.filter("text is not null").join(slots, ["host", "slot"]).filter("2 * n > pages")
+    template = constant.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("slot", "text")))).alias("template"))
+    return wrappers.join(template, "host", "left")
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -248,18 +314,17 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by one space.  A null or empty page has an
-    empty text; pages without a host share a wrapper.
-    """
+empty text; pages without a host share a wrapper.    """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[^:/]*://([^/?#:]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"), host.alias("host"))
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-        texts = [apply_wrapper(wrapper, tokens(page or "")) for page, wrapper in pairs]
+        pages = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True)
+        texts = [apply_wrapper(wrapper, template, tokens(page or "")) for page, wrapper, template in pages]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
-    joined = rows.join(infer_wrappers(rows), "host", "left").select("id", "url", "html", "wrapper")
+    joined = rows.join(infer_wrappers(rows), "host", "left").select("id", "url", "html", "wrapper", "template")
     found = joined.mapInArrow(per_batch(work), f"id {kind}, url string, text string")
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))
 

@@ -180,6 +180,21 @@ def test_main_text_without_its_surroundings(spark):
     assert got == {i: (t, len(t)) for i, t in enumerate(["T & x one two three four", "T2 six", "x y", "plain <", "", ""])}
 
 
+def test_text_that_a_site_repeats_is_no_main_text(spark):
+    def page(i, notice=""):  # a made-up site that marks neither its menu nor its article
+        story = "".join(f"<p>Story {i} part {j}</p>" for j in range(i + 1))
+        return f"<div><div>Home</div><div>About us</div></div>{notice}<div>{story}</div><div>All rights reserved</div>"
+
+    pages = [page(i, "<div>We use cookies</div>" if i > 1 else "") for i in range(6)]
+    rows = [(i, "http://a.example/", p) for i, p in enumerate(pages)]
+    rows += [(i, "http://b.example/", pages[0]) for i in (6, 7, 8)]  # copies of one page tell nothing about its template
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = "Home About us Story 0 part 0 All rights reserved"
+    for i in range(6):
+        assert got[i] == " ".join(f"Story {i} part {j}" for j in range(i + 1))
+    assert [got[i] for i in (6, 7, 8)] == [whole] * 3
+
+
 def test_neighbours_equal_a_full_search(spark):
     rng = np.random.default_rng(8)
     vectors = [v.tolist() for v in rng.normal(size=(300, 6))]
