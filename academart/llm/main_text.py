@@ -46,7 +46,7 @@ _TOKEN = regex.compile(
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     regex.IGNORECASE | regex.DOTALL,
 )
-_NAMES = regex.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", regex.IGNORECASE)
+_NAMES = regex.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", regex.IGNORECASE)
 #: Elements that do not end a block of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
@@ -54,31 +54,101 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that hold no main text.
 _ASIDE = frozenset("head title nav header footer aside form button menu dialog figcaption".split())
 _MAIN = frozenset("article main".split())
-#: Words in a class, id or role that mark an element as no main text.
+#: Names in a class, id or role that mark an element as no main text, alone or joined with each other and ``_PLACES``.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted recommended related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say where or in what form something stands, as in ``site-footer`` or ``comment-list``.
+_PLACES = frozenset(
+    "area articles bar block bottom box buttons column container desktop fixed global icons inner items left links list main mobile outer page posts primary right row secondary section site slot sticky top unit wrap wrapper".split()
+)
+
+
+@lru_cache(maxsize=1 << 14)
+def _aside_names(attributes: str) -> list[str]:
+    """The listed words of those class, id and role names that mark an element as no main text."""
+    found = set()
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = {w for w in regex.split(r"[-_]+", name) if w and not w.isdigit()}
+            if words <= _ASIDE_NAMES | _PLACES:
+                found |= words & _ASIDE_NAMES
+    return sorted(found)
+
+
+def _slot_kinds(elements: list[tuple[int, bool, bool, bool]], blocks: list[tuple[int, int, int]]) -> list[str]:
+    """The kind of slot in each element, from (parent, aside by tag, aside by name, marks the article) rows.
+
+    A name does not count on an element that encloses the page's only marked
+    articles or over half of its text.  ``blocks`` are (token number, element, length
+    outside links) rows.
+    """
+
+    def inside(flags: list[bool]) -> list[bool]:
+        out: list[bool] = []
+        for (parent, *_), flag in zip(elements, flags, strict=True):
+            out.append(flag or parent >= 0 and out[parent])
+        return out
+
+    by_tag, main = inside([x[1] for x in elements]), inside([x[3] for x in elements])
+    named = [x[2] for x in elements]
+    if any(named):
+
+        def around(element: int) -> list[int]:
+            found = []
+            while element >= 0:
+                if named[element]:
+                    found.append(element)
+                element = elements[element][0]
+            return found
+
+        articles = [i for i, x in enumerate(elements) if x[3] and not by_tag[i]]
+        enclosing = [around(i) for i in articles]
+        if all(enclosing):
+            for i in {i for found in enclosing for i in found}:
+                named[i] = False
+        texts = [(element, size) for _, element, size in blocks if not by_tag[element]]
+        texts = [x for x in texts if main[x[0]]] or texts
+        held: dict[int, int] = {}
+        for element, size in texts:
+            for i in around(element):
+                held[i] = held.get(i, 0) + size
+        total = sum(size for _, size in texts)
+        for i, size in held.items():
+            if 2 * size > total:
+                named[i] = False
+    by_name = inside(named)
+    return [ASIDE_SLOT if a or b else MAIN_SLOT if c else SLOT for a, b, c in zip(by_tag, by_name, main, strict=True)]
 
 
 def tokens(page: str) -> list[tuple[str, str]]:
     """A page as (token, text) pairs: block tags with an empty text, and slots with a block's text."""
     found, text, at = [], [], 0
-    open_: list[tuple[str, bool, bool]] = []
+    linked, in_link = 0, False
+    elements = [(-1, False, False, False)]
+    blocks: list[tuple[int, int, int]] = []
+    open_: list[tuple[str, int]] = []
 
     def close() -> None:
+        nonlocal linked
         block = " ".join(html.unescape("".join(text)).split())
         if block:
-            aside, main = (any(x[i] for x in open_) for i in (1, 2))
-            found.append((ASIDE_SLOT if aside else MAIN_SLOT if main else SLOT, block))
+            blocks.append((len(found), open_[-1][1] if open_ else 0, max(0, len(block) - linked)))
+            found.append((SLOT, block))
         text.clear()
+        linked = 0
 
     for match in _TOKEN.finditer(page):
         text.append(page[at : match.start()])
+        if in_link:
+            linked += match.start() - at
         at = match.end()
         if (name := match.group(3)) is None:
             continue
         name = name.lower()
-        names = sorted({w for value in _NAMES.findall(match.group(4)) for w in regex.split(r"[^a-z0-9]+", value.lower())} & _ASIDE_NAMES)
+        if name == "a":
+            in_link = not match.group(2)
+        names = _aside_names(match.group(4)) if match.group(4) else []
         ends = bool(match.group(2)) and any(x[0] == name for x in open_)
         if name in _INLINE and not names and not ends:
             continue
@@ -90,11 +160,14 @@ def tokens(page: str) -> list[tuple[str, str]]:
             while open_.pop()[0] != name:
                 pass
         elif not match.group(2):
-            inside = any(x[2] for x in open_)
-            aside = name in _ASIDE and not (name == "header" and inside) or bool(names) and name not in ("html", "body", *_MAIN)
-            open_.append((name, aside, name in _MAIN))
+            aside = name in _ASIDE and not (name == "header" and any(elements[i][3] for _, i in open_))
+            elements.append((open_[-1][1] if open_ else 0, aside, bool(names) and name not in ("html", "body", *_MAIN), name in _MAIN))
+            open_.append((name, len(elements) - 1))
     text.append(page[at:])
     close()
+    kinds = _slot_kinds(elements, blocks)
+    for i, element, _ in blocks:
+        found[i] = (kinds[element], found[i][1])
     return found
 
 

@@ -195,6 +195,19 @@ def test_text_that_a_site_repeats_is_no_main_text(spark):
     assert [got[i] for i in (6, 7, 8)] == [whole] * 3
 
 
+def test_names_around_an_article_do_not_drop_it(spark):
+    article = "<article><p>one</p><p>two</p></article>"
+    pages = [
+        f"<div class='content no-sidebar'>{article}</div>", f"<div id=page class='has-header'>{article}</div>",
+        f"<div class='elementor-widget-container'>{article}</div>", f"<div class=widget>{article}</div><div class=footer>f</div>",
+        "<div class=widget><p>one</p><p>two</p></div><div class='site-footer'>f</div>",
+        f"{article}<div class='related-posts'><article>card</article></div>",
+        "<div class='main-menu'><a href=/>Home, news and more</a></div><div class='no-sidebar'>one two</div>",
+    ]
+    rows = spark.createDataFrame([(i, f"http://{i}.example/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract(rows).collect()} == dict.fromkeys(range(len(pages)), "one two")
+
+
 def test_neighbours_equal_a_full_search(spark):
     rng = np.random.default_rng(8)
     vectors = [v.tolist() for v in rng.normal(size=(300, 6))]
