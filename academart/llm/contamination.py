@@ -74,25 +74,27 @@ class Items:
         return cls(np.array(ids), data, offsets, edits, bound, grams, np.append(first, len(order)), owner, at[order] - offsets[owner])
 
 
-def align(regions: np.ndarray, patterns: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Fewest edits that turn each pattern into a stretch of its region, within the band.
+def align(regions: np.ndarray, patterns: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn each pattern into a stretch of its region within its band, and where the first such stretch ends.
 
     Row i of the band after k pattern bytes holds the stretches that end k
-    bytes after one of the region's first ``width`` positions.
+    bytes after one of the region's first ``widths[i]`` positions.
     """
     n, longest = patterns.shape
     width = regions.shape[1] - longest
     steps = np.arange(width, dtype=np.int32)
-    costs = np.zeros((n, width), np.int32)
-    best = np.full(n, np.iinfo(np.int32).max, np.int32)
+    outside = steps >= widths[:, None]
+    costs = np.where(outside, np.int32(1 << 29), np.int32(0))
+    best, ends = np.full(n, np.iinfo(np.int32).max, np.int32), np.zeros(n, np.int64)
     for k in range(longest):
         new = costs + (regions[:, k : k + width] != patterns[:, k, None])
         new[:, :-1] = np.minimum(new[:, :-1], costs[:, 1:] + 1)
         costs = np.minimum.accumulate(new - steps, axis=1) + steps
         ended = sizes == k + 1
         if ended.any():
-            best[ended] = costs[ended].min(axis=1)
-    return best
+            last = np.where(outside[ended], np.int32(1 << 29), costs[ended])
+            best[ended], ends[ended] = last.min(axis=1), last.argmin(axis=1) + k + 1
+    return best, ends
 
 
 def find(data: np.ndarray, offsets: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,29 +114,40 @@ def find(data: np.ndarray, offsets: np.ndarray, items: Items) -> tuple[np.ndarra
     counts = items.first[gram + 1] - items.first[gram]
     posting = np.repeat(items.first[gram] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     at, item = np.repeat(at, counts), items.owner[posting]
-    half = int(items.edits.max()) + 1
-    longest = int(np.diff(items.offsets).max())
+    # Each item has bands of its own width, so that no band holds copies in two documents.
+    half, lengths = items.edits + 1, np.diff(items.offsets)
+    longest, widest = int(lengths.max()), 4 * int(half.max())
     diagonal = at - items.place[posting] + longest
-    band = diagonal // half
+    band = diagonal // half[item]
     keys = np.concatenate([band, band - 1]) * len(items.ids) + np.tile(item, 2)
     keys, shared = np.unique(keys, return_counts=True)
     band, item = keys // len(items.ids), keys % len(items.ids)
     enough = shared >= items.bound[item]
     band, item = band[enough], item[enough]
-    width = 4 * half
-    padded = np.concatenate([np.zeros(longest + half, np.uint8), data, np.zeros(longest + width, np.uint8)])
+    by_size = np.argsort(lengths[item], kind="stable")
+    band, item = band[by_size], item[by_size]
+    before = longest + 2 * int(half.max())
+    padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(longest + widest, np.uint8)])
     found = []
     for a in range(0, len(item), 512):
-        some, start = item[a : a + 512], band[a : a + 512] * half
-        sizes = np.diff(items.offsets)[some]
+        some = item[a : a + 512]
+        sizes, widths = lengths[some], 4 * half[some]
+        start = band[a : a + 512] * half[some] - half[some] - longest  # the region's place in the data
         reach = np.arange(int(sizes.max()))
         patterns = items.data[np.minimum(items.offsets[some][:, None] + reach, len(items.data) - 1)]
-        regions = padded[np.minimum(start[:, None] + np.arange(len(reach) + width), len(padded) - 1)]
-        edits = align(regions, patterns, sizes)
+        places = start[:, None] + np.arange(len(reach) + int(widths.max()))
+        regions = padded[np.minimum(places + before, len(padded) - 1)]
+        edits, ends = align(regions, patterns, sizes, widths)
+        row = np.searchsorted(offsets, np.clip(start + ends - sizes // 2, 0, len(data) - 1), side="right") - 1
+        low, high = offsets[row], offsets[row + 1]
         good = edits <= items.edits[some]
-        middle = start[good] - longest + half + sizes[good] // 2
-        row = np.searchsorted(offsets, np.clip(middle, 0, len(data) - 1), side="right") - 1
-        found.append(np.stack([row, some[good], edits[good]], 1))
+        # A stretch that may reach into a neighbour is compared again with its own document alone.
+        over = np.flatnonzero(good & ((start + ends - sizes - items.edits[some] < low) | (start + ends > high)))
+        if len(over):
+            own = (places[over] >= low[over, None]) & (places[over] < high[over, None])
+            edits[over] = align(np.where(own, regions[over], 0), patterns[over], sizes[over], widths[over])[0]
+            good = edits <= items.edits[some]
+        found.append(np.stack([row[good], some[good], edits[good]], 1))
     if not found:
         return none, none, none
     found = np.concatenate(found)

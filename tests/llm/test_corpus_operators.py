@@ -208,6 +208,20 @@ def test_names_around_an_article_do_not_drop_it(spark):
     assert {r.page_id: r.text for r in main_text.extract(rows).collect()} == dict.fromkeys(range(len(pages)), "one two")
 
 
+def test_short_items_are_found_next_to_long_ones(spark):
+    rng = random.Random(10)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(900)]
+    short, edited, long = " ".join(words[:12]), " ".join(words[20:32]), " ".join(words[40:])
+    clean = ["".join(rng.choice("mnopqrst") for _ in range(70)) for _ in range(8)]
+    texts = [*clean[:3], short, clean[3], edited[2:], clean[4], edited[:-2], short, clean[5], short[:40], short[40:], clean[6], long, clean[7]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(0, short), (1, edited), (2, long)], "item_id long, text string")
+    got = contamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(3, 0, 0), (5, 1, 2), (7, 1, 2), (8, 0, 0), (13, 2, 0)]
+    kept = {r.doc_id for r in contamination.drop_leaks(docs, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {3, 5, 7, 8, 13}
+
+
 def test_neighbours_equal_a_full_search(spark):
     rng = np.random.default_rng(8)
     vectors = [v.tolist() for v in rng.normal(size=(300, 6))]
