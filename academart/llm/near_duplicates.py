@@ -265,8 +265,8 @@ def _filter_bit(docs: np.ndarray) -> np.ndarray:
 
 
 def _marked(docs: DataFrame) -> np.ndarray:
-    """A bit filter of fixed size over document ids, built by Spark's bitmap aggregate."""
-    bit = F.pmod("doc", F.lit(FILTER_BITS)) + 1
+    """A bit filter of fixed size over document ids (null as 0), built by Spark's bitmap aggregate."""
+    bit = F.pmod(F.coalesce("doc", F.lit(0)), F.lit(FILTER_BITS)) + 1
     rows = docs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
     for bucket, part in rows.collect():
@@ -287,7 +287,8 @@ class _Checker:
         known = self.texts.mapInArrow(_fetch_sets(self.width, _marked(wanted)), "doc long, set long, shingles array<long>")
         wanted = wanted.select(F.col("set").alias("wanted_set"), F.col("doc").alias("wanted_doc"))
         # Only the set is a join key, so that the sets are dealt out by it once for all joins.
-        same = (F.col("set") == F.col("wanted_set")) & (F.col("doc") - F.col("wanted_doc") == 0)
+        # A set that only rows without an id hold has no wanted document; any of its rows will do.
+        same = (F.col("set") == F.col("wanted_set")) & (F.coalesce(F.col("doc") - F.col("wanted_doc"), F.lit(0)) == 0)
         known = known.join(wanted, same, "left_semi").dropDuplicates(["set"]).select("set", "shingles")
         a, b = (known.select(F.col("set").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
         common, up, down = F.size(F.array_intersect("of_a", "of_b")), *self.share

@@ -222,6 +222,14 @@ def test_short_items_are_found_next_to_long_ones(spark):
     assert kept == set(range(len(texts))) - {3, 5, 7, 8, 13}
 
 
+def test_texts_without_an_id_link_near_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words[:-1], "x"]), " ".join([*words, "y"]), "something else"]
+    rows = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[2]), (8, texts[3]), (None, None)], "doc_id long, text string")
+    got = near_duplicates.similar_groups(rows).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 0, 0), (0, 56, 7), (0, 56, 7), (7, 57, 7), (8, 1, 8)]
+
+
 def test_neighbours_equal_a_full_search(spark):
     rng = np.random.default_rng(8)
     vectors = [v.tolist() for v in rng.normal(size=(300, 6))]
