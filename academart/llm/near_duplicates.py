@@ -261,12 +261,15 @@ def _fetch_sets(width: int, bits: np.ndarray):
 
 
 def _filter_bit(docs: np.ndarray) -> np.ndarray:
-    return docs.astype(np.int64) % FILTER_BITS
+    """The bit of each id; ids from ``monotonically_increasing_id`` hold a partition number from bit 33, which is mixed in."""
+    docs = docs.astype(np.int64)
+    return (docs ^ ((docs >> 33) * 104_729)) % FILTER_BITS
 
 
 def _marked(docs: DataFrame) -> np.ndarray:
     """A bit filter of fixed size over document ids (null as 0), built by Spark's bitmap aggregate."""
-    bit = F.pmod(F.coalesce("doc", F.lit(0)), F.lit(FILTER_BITS)) + 1
+    doc = F.coalesce("doc", F.lit(0))
+    bit = F.pmod(doc.bitwiseXOR(F.shiftright(doc, 33) * 104_729), F.lit(FILTER_BITS)) + 1
     rows = docs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
     for bucket, part in rows.collect():

@@ -1,8 +1,9 @@
 """Turns raw documents into token ids for training, one stage after another.
 
 Each stage takes (spark, docs, source_dir) and returns what it keeps; all but
-the last return the columns of ``documents``.  ``run`` writes each stage's
-result to the shared folder and hands the stored table to the next one.
+the last return the columns of ``documents`` and ``ROW``, which the first one
+adds.  ``run`` writes each stage's result to the shared folder and hands the
+stored table to the next one.
 """
 
 from __future__ import annotations
@@ -16,19 +17,25 @@ from academart.llm import bpe, contamination, near_duplicates, queries, repeats,
 from academart.llm.common import table
 from academart.session import shared_root
 
+#: A key of each row's own, as rows may share an id or have none.
+ROW = "_row"
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Add ``ROW``, which rises with the id; rows without an id come last.  It holds once the result is stored."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id())
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Reject documents that the toxicity model scores 0.3 or more."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, source_dir), queries.TOXIC_FROM)
+    """Number the rows and reject documents that the toxicity model scores 0.3 or more."""
+    return toxicity.drop_toxic(number_rows(docs), queries.toxicity_model(spark, source_dir), queries.TOXIC_FROM)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of documents linked by near-duplicate texts keep the one with the smallest id.
-
-    Rows without an id stay; rows that repeat an id count as one document.
-    """
-    copies = near_duplicates.similar_groups(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of rows linked by near-duplicate texts keep the one with the smallest id."""
+    copies = near_duplicates.similar_groups(docs, id_col=ROW).filter(F.col("component_id") != F.col(ROW)).select(ROW)
+    return docs.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -37,9 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
     What a cut leaves of a split character is dropped too.  A document may
     end up empty; it keeps its row.
     """
-    left = repeats.remove_repeats(docs.filter("doc_id is not null")).filter("n_removed > 0").dropDuplicates(["doc_id"])
+    left = repeats.remove_repeats(docs, id_col=ROW).filter("n_removed > 0")
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = docs.join(left.select("doc_id", text.alias("_left")), "doc_id", "left")
+    changed = docs.join(left.select(ROW, text.alias("_left")), ROW, "left")
     changed = changed.withColumns({"n_chars": F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.char_length("_left")), "text": F.coalesce("_left", "text")})
     return changed.select([F.col(c).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 

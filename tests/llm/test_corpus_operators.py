@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from academart.llm import archive, bpe, contamination, language, main_text, near_duplicates, nearest, repeats, token_counts, toxicity
 
 PIECES = ["a", "B", " ", "  ", "\n", "é", "漢", "1", "'s", "!", "x'll", "\t", ".", "foo ", "bar"]
@@ -230,6 +231,18 @@ def test_texts_without_an_id_link_near_copies(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 0, 0), (0, 56, 7), (0, 56, 7), (7, 57, 7), (8, 1, 8)]
 
 
+def test_rows_that_share_an_id_keep_their_own_texts(spark, scratch):
+    rng = random.Random(11)
+    a, b, c, d, e = (" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60)) for _ in range(5))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, f"{d} {a[:200]}"), (3, c), (None, e), (None, b), (None, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    for number, stage in enumerate([lambda _, docs, __: corpus_pipeline.number_rows(docs), corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages]):
+        stage(spark, docs, "").write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+    want = [(1, a), (1, b), (3, c), (3, f"{d} "), (None, e), (None, None)]
+    assert sorted((r.doc_id or 0, r.text or "", r.n_chars) for r in docs.collect()) == sorted((i or 0, t or "", len(t or "")) for i, t in want)
+
+
 def test_neighbours_equal_a_full_search(spark):
     rng = np.random.default_rng(8)
     vectors = [v.tolist() for v in rng.normal(size=(300, 6))]
