@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from academart.llm import archive, bpe, contamination, language, main_text, near_duplicates, nearest, repeats, toxicity
+from academart.llm import archive, bpe, contamination, language, main_text, near_duplicates, nearest, repeated_windows, repeats, toxicity, vector_codes
 from academart.llm.common import table
 from academart.session import shared_root
 
@@ -104,3 +105,29 @@ def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article text of every web page."""
     return main_text.extract(table(spark, source_dir, "pages"))
+
+
+def remove_repeated_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the words that stay once every window of 20 words seen earlier in the corpus is gone."""
+    left = repeated_windows.remove_repeated_windows(table(spark, source_dir, "documents"), width=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def compressed(vectors: DataFrame) -> DataFrame:
+    """Hexadecimal codes of vectors, their errors, and the error of all vectors with the same label."""
+    books = vector_codes.fit(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    coded = vector_codes.encode(vectors, books, keep="label")
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digits = ",".join(map(str, books.entries.ravel().tolist()))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(digits.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def compress_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight-part codes of every embedding."""
+    return compressed(table(spark, source_dir, "embeddings"))
