@@ -132,7 +132,7 @@ def _plan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                 [
                     pa.array([conversation] * len(olds), batch.column(0).type),
                     pa.array(range(at, at + len(olds)), pa.int64()),
-                    pa.array([None if old is None else first + old for old in olds], pa.int64()),
+                    pa.array([-1 - first - at - i if old is None else first + old for i, old in enumerate(olds)], pa.int64()),
                     pa.array(roles, pa.string()),
                 ],
                 names=["conversation", "position", "number", "new_role"],
@@ -203,7 +203,9 @@ def repair(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     planned = parsed.select("conversation", "first", "marks", "audit").mapInArrow(per_batch(_plan), "conversation long, position long, number long, new_role string")
     texts = said.groupBy("row").agg(F.first(F.struct("role", "text")).alias("old"))
-    repaired = planned.join(numbered.select("number", "row"), "number", "left").join(texts, "row", "left")
+    # New turns have negative numbers, which match nothing and spread over all tasks.
+    rows = planned.join(numbered.select("number", "row"), "number", "left").withColumn("row", F.coalesce("row", F.unhex(F.md5(F.col("number").cast("string")))))
+    repaired = rows.join(texts, "row", "left")
     return (
         parsed.select(F.col("conversation").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"),
         repaired.select(

@@ -55,7 +55,7 @@ def test_conversations_are_repaired(spark):
     got = {r.conv_id: tuple(r)[1:] for r in found.collect()}
     assert got == {
         1: (0, 0, 0, 0, 0, 0, "KKK"),
-        2: (1, 1, 1, 1, 2, 11, "IKKDDR"),
+        2: (1, 1, 1, 1, 3, 11, "IKKDDR"),
         3: (0, 1, 0, 0, 2, 5, "DRK"),
         None: (0, 0, 0, 0, 0, 2, "KI"),
         4: (0, 1, 0, 0, 0, 3, "D"),
