@@ -10,9 +10,11 @@ DataFrames.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,8 @@ from academart.sources.raw import ORDER, missing_tables, read_raw_table, table_p
 from academart.sources.warehouse import CatalogTarget, publish
 from academart.sources.workbook import extract
 
+log = logging.getLogger(__name__)
+
 # Clean tables the star schema reads.
 STAR_INPUTS = (
     "semesters", "students", "faculties", "courses", "student_course_enrollments",
@@ -43,9 +47,13 @@ STAR_INPUTS = (
 PARALLEL_WRITES = 6
 
 
+def _new_version(path: str) -> str:
+    return f"{path}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+
 def _write_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a new version of a table below ``path``; results of earlier runs stay readable."""
-    version = f"{path}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    version = _new_version(path)
     df.write.parquet(version)
     return spark.read.schema(df.schema).parquet(version)
 
@@ -97,14 +105,13 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, tables: Iterable[str
 
 
 def _store_raw(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write tables with ``_ord`` as ``<folder>/<name>.parquet`` in that order; one without rows is left out."""
+    """Write tables with ``_ord`` as ``<folder>/<name>.parquet`` in that order; they must not exist yet."""
     for name, df in tables.items():
-        if not df.isEmpty():
-            df.orderBy(ORDER).drop(ORDER).write.parquet(table_path(folder, name))
+        df.orderBy(ORDER).drop(ORDER).write.parquet(table_path(folder, name))
 
 
 def ingest_workbooks(spark: SparkSession, workbooks: list[str], folder: str) -> list[str]:
-    """Turn workbooks into a source folder for the other jobs; returns the workbooks that were missing.
+    """Turn workbooks into a new source folder for the other jobs; returns the workbooks that were missing.
 
     A later listed workbook replaces the sheets of an earlier one.
     """
@@ -176,7 +183,7 @@ def export_clean_layer_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = write_clean_layer(spark, source_dir)
 
     def export(name: str, df: DataFrame) -> DataFrame:
-        path = work_dir(spark, source_dir, "csv", name)
+        path = _new_version(work_dir(spark, source_dir, "csv", name))
         csvio.write_csv(df, path)
         return csvio.read_csv(spark, path, CLEAN[name])
 
@@ -232,13 +239,17 @@ def fact_academic_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_parquet(spark, fact, work_dir(spark, source_dir, "star", "fact_academic_engagement"))
 
 
+def _export_fact(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
+    """The fact in export form, and the path of a CSV copy of it."""
+    text = star.fact_export_text(fact_academic_engagement(spark, source_dir))
+    path = _new_version(work_dir(spark, source_dir, "export", "fact_academic_engagement"))
+    csvio.write_csv(text, path)
+    return text, path
+
+
 def fact_export_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact in export form, also written as CSV with a header."""
-    fact = fact_academic_engagement(spark, source_dir)
-    text = star.fact_export_text(fact)
-    path = work_dir(spark, source_dir, "export", "fact_academic_engagement")
-    csvio.write_csv(text, path)
-    return text
+    return _export_fact(spark, source_dir)[0]
 
 
 def write_star(spark: SparkSession, clean_tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
@@ -263,6 +274,10 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star_report(write_star(spark, c, work_dir(spark, source_dir, "star")))
 
 
+def _typed_star(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {n: df.select(*[F.col(f.name).cast(f.dataType) for f in STAR[n].fields]) for n, df in stored.items()}
+
+
 def _warehouse_target(spark: SparkSession, source_dir: str) -> CatalogTarget:
     return CatalogTarget(database="academart_dw", location=work_dir(spark, source_dir, "warehouse"))
 
@@ -271,8 +286,7 @@ def publish_star_schema(spark: SparkSession, source_dir: str, target=None, mode:
     """Publish the six star tables, dimensions first; report loaded and rejected rows."""
     c = _clean_many(spark, source_dir, STAR_INPUTS)
     stored = write_star(spark, c, work_dir(spark, source_dir, "star"))
-    typed = {n: df.select(*[F.col(f.name).cast(f.dataType) for f in STAR[n].fields]) for n, df in stored.items()}
-    return publish(spark, typed, target or _warehouse_target(spark, source_dir), mode)
+    return publish(spark, _typed_star(stored), target or _warehouse_target(spark, source_dir), mode)
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, target=None) -> DataFrame:
@@ -286,19 +300,47 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, target=None) -> Data
     ingest_raw_tables(spark, source_dir).collect()
     stored = write_clean_layer(spark, source_dir)
     star_tables = write_star(spark, {n: stored[n] for n in STAR_INPUTS}, work_dir(spark, source_dir, "star"))
-    typed = {n: df.select(*[F.col(f.name).cast(f.dataType) for f in STAR[n].fields]) for n, df in star_tables.items()}
-    return publish(spark, typed, target or _warehouse_target(spark, source_dir), "overwrite")
+    return publish(spark, _typed_star(star_tables), target or _warehouse_target(spark, source_dir), "overwrite")
+
+
+def _store_raw_csv(spark: SparkSession, name: str, df: DataFrame, folder: str) -> DataFrame:
+    """Write a raw table as CSV in source order and return it as the cleaners read it."""
+    path = _new_version(f"{folder}/raw/{name}")
+    csvio.write_csv(df.orderBy(ORDER).drop(ORDER), path)
+    return csvio.read_csv(spark, path, RAW[name], ordered=True)
+
+
+def workbooks_to_warehouse(spark: SparkSession, workbooks: list[str], folder: str, target: CatalogTarget) -> DataFrame:
+    """Workbooks -> raw CSV -> clean layer -> star -> published tables, in replace mode.
+
+    Reports the rows of every table at the stages ``raw``, ``clean`` and
+    ``published``.  A missing workbook is logged and skipped; if then a table
+    that the star needs has no sheet, the run stops before it writes anything.
+    Layers go below ``folder``, each run's as new versions.
+    """
+    tables, missing = extract(spark, workbooks, RAW)
+    for path in missing:
+        log.warning("skipped missing workbook %s", path)
+    absent = [name for name in STAR_INPUTS if name not in tables]
+    if absent:
+        raise FileNotFoundError(f"nothing published: no sheet for {', '.join(absent)}")
+    raw = _in_parallel({n: (lambda n=n, df=df: _store_raw_csv(spark, n, df, folder)) for n, df in tables.items()})
+    clean_layer = _in_parallel({n: (lambda n=n, df=df: _write_parquet(spark, clean_table(n, df), f"{folder}/clean/{n}")) for n, df in raw.items()})
+    star_tables = write_star(spark, {n: clean_layer[n] for n in STAR_INPUTS}, f"{folder}/star")
+    published = publish(spark, _typed_star(star_tables), target)
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), "rows")
+        for stage, layer in (("raw", raw), ("clean", clean_layer)) for name, df in layer.items()
+    ]
+    return reduce(DataFrame.unionAll, counts).unionAll(published.select(F.lit("published"), "table_name", "loaded"))
 
 
 def tolerant_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the exported fact text into a typed table, setting aside lines that do not fit."""
-    fact_export_text(spark, source_dir)
-    path = work_dir(spark, source_dir, "export", "fact_academic_engagement")
+    _, path = _export_fact(spark, source_dir)
     loaded, rejected = csvio.tolerant_load(spark, path, STAR["fact_academic_engagement"])
-    loaded.write.mode("overwrite").parquet(work_dir(spark, source_dir, "loaded", "fact_academic_engagement"))
-    rejected.write.mode("overwrite").parquet(work_dir(spark, source_dir, "loaded", "fact_academic_engagement_rejected"))
-    done = spark.read.parquet(work_dir(spark, source_dir, "loaded", "fact_academic_engagement"))
-    refused = spark.read.parquet(work_dir(spark, source_dir, "loaded", "fact_academic_engagement_rejected"))
+    done = _write_parquet(spark, loaded, work_dir(spark, source_dir, "loaded", "fact_academic_engagement"))
+    refused = _write_parquet(spark, rejected, work_dir(spark, source_dir, "loaded", "fact_academic_engagement_rejected"))
     rejected_rows = refused.select(F.count(F.lit(1))).scalar()
     return done.agg(F.count(F.lit(1)).alias("loaded")).select("loaded", rejected_rows.alias("rejected"))
 

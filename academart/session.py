@@ -57,8 +57,8 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return "/".join([shared_root(spark), "academart", f"{name}-{tag}", *parts])
 
 
-def materialize(df):
-    """Write ``df`` once under the shared folder and return it read back.
+def materialize(df, by: str | None = None):
+    """Write ``df`` once under the shared folder, split by column ``by`` if given, and return it read back.
 
     Used to cut lineage and to freeze non-deterministic placement (range
     bounds, partition ids) before a plan is read more than once.  Unlike
@@ -68,5 +68,6 @@ def materialize(df):
 
     spark = df.sparkSession
     path = "/".join([shared_root(spark), "academart", "materialized", uuid.uuid4().hex])
-    df.write.parquet(path)
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -4,7 +4,9 @@ import datetime as dt
 import os
 from xml.etree import ElementTree
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from academart import jobs
 from academart.schemas import CLEAN, RAW, STAR
@@ -39,15 +41,16 @@ def test_csv_round_trip_dates(spark, scratch):
     assert sorted(map(tuple, csvio.read_csv(spark, path, CLEAN["attendance_records"]).collect()), key=repr) == sorted(rows, key=repr)
 
 
-def test_tolerant_load_rejects_bad_lines(spark, scratch):
+def test_tolerant_load_keeps_rejected_lines_as_they_stand(spark, scratch):
     path = os.path.join(scratch, "load.csv")
+    bad = ['"c, ""quoted""", x ', "d,1,2", '"open,1', "f\x01\x02\x01,é"]
     with open(path, "w") as fh:
-        fh.write("name,value\na,1\nb,null\nc,x\nd,1,2\ne,\n")
-    loaded, rejected = csvio.tolerant_load(spark, path, __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromJson(
-        {"type": "struct", "fields": [{"name": "name", "type": "string", "nullable": True, "metadata": {}},
-                                      {"name": "value", "type": "integer", "nullable": True, "metadata": {}}]}))
-    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted([("a", 1), ("b", None), ("e", None)], key=repr)
-    assert sorted(r["reason"] for r in rejected.collect()) == ["field_count", "type_mismatch"]
+        fh.write("\n".join(["name,value", "a,1", "b,null", *bad, "e,", '"g, h","3"', "name,value"]) + "\n")
+    schema = StructType().add("name", "string").add("value", "integer")
+    loaded, rejected = csvio.tolerant_load(spark, path, schema)
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted([("a", 1), ("b", None), ("e", None), ("g, h", 3)], key=repr)
+    reasons = ["type_mismatch", "field_count", "field_count", "type_mismatch", "type_mismatch"]
+    assert sorted(map(tuple, rejected.collect())) == sorted(zip([*bad, "name,value"], reasons, strict=True))
 
 
 def test_workbook_decoder(spark, scratch):
@@ -83,6 +86,26 @@ def test_later_sheets_and_later_listed_workbooks_win(spark, scratch):
     assert [r[0] for r in tables["exam_results"].select("StudentID").collect()] == ["second"]
 
 
+def test_long_tables_go_on_in_numbered_sheets(spark, scratch):
+    paths = []
+    for name, sheets in {
+        "a.xlsx": {"\u00a0Courses\t": [["CourseID", "Title"], ["C1", "one"]], "courses_3": [["CourseID"], ["old"]], "Grades": [["GradeID"]], "Semesters": []},
+        "b.xlsx": {"Courses_3": [["Title", "CourseID"], ["four", "C4"]], "COURSES_2": [["CourseID"], ["C2"], ["C3"]], "notes_2": [["CourseID"], ["no"]]},
+    }.items():
+        paths.append(os.path.join(scratch, name))
+        with open(paths[-1], "wb") as fh:
+            fh.write(write_xlsx(sheets))
+    tables, _ = extract(spark, paths, RAW)
+    assert set(tables) == {"courses", "grades", "semesters"} and tables["semesters"].count() == tables["grades"].count() == 0
+    assert [tuple(r) for r in tables["courses"].orderBy("_ord").select("CourseID", "Title").collect()] == [("C1", "one"), ("C2", None), ("C3", None), ("C4", "four")]
+
+
+def test_dates_are_counted_from_the_year_the_workbook_names():
+    sheets = {"Exams": [["Date"], [("date", 0)], [("date", 43465.5)]]}
+    assert [r[3][0] for r in decode_workbook(write_xlsx(sheets, since_1904=True))][1:] == ["1904-01-01", "2023-01-01 12:00:00"]
+    assert [r[3][0] for r in decode_workbook(write_xlsx(sheets))][1:] == ["1899-12-30", "2018-12-31 12:00:00"]
+
+
 def test_workbooks_and_csv_become_a_source_folder(spark, scratch):
     raw = [["CourseID", "Title"], *[[f"C{i % 50}", f"name {i}"] for i in range(200)]]  # every id four times
     book, text = os.path.join(scratch, "registry.xlsx"), os.path.join(scratch, "courses.csv")
@@ -121,3 +144,46 @@ def test_publish_replaces_then_appends(spark, scratch):
     assert spark.table(f"{target.database}.dim_semesters").count() == 2
     order = [r["table_name"] for r in sorted(first.values(), key=lambda r: r["load_order"])]
     assert order[-1] == "fact_academic_engagement"
+
+
+def test_readers_see_the_old_star_until_the_new_one_is_complete(spark, scratch):
+    def star(day):
+        made = {name: spark.createDataFrame([(None,) * len(schema)] * day, schema) for name, schema in STAR.items()}
+        return {name: df.limit(day) for name, df in made.items()}
+
+    target = CatalogTarget("test_switch_" + os.path.basename(scratch).replace("-", "_"), os.path.join(scratch, "wh"))
+    publish(spark, star(2), target)
+    broken = star(3)
+    broken["dim_semesters"] = broken["dim_semesters"].withColumn("Term", F.raise_error(F.lit("stopped")))  # the fourth table
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark, broken, target)
+    assert {name: target.read(spark, name).count() for name in STAR} == dict.fromkeys(STAR, 2)
+    publish(spark, star(3), target)
+    assert {name: target.read(spark, name).count() for name in STAR} == dict.fromkeys(STAR, 3)
+
+
+def test_workbooks_to_warehouse(spark, data_root, scratch, caplog):
+    source = os.path.join(data_root, "sf0.001")
+    folders = {}
+    for name in RAW:  # the first rows of each table; attendance continues in a second workbook
+        rows = [list(r) for r in spark.read.parquet(f"{source}/{name}.parquet").select(RAW[name].fieldNames()).limit(150).collect()]
+        folders[name] = [RAW[name].fieldNames(), *rows]
+        spark.createDataFrame(rows, RAW[name]).coalesce(1).write.parquet(f"{scratch}/plain/{name}.parquet")
+    header, *rest = folders["attendance_records"]
+    books = {"a.xlsx": {**folders, "attendance_records": [header, *rest[:60]]}, "b.xlsx": {"Attendance Records_2": [header, *rest[60:]]}}
+    for name, sheets in books.items():
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(write_xlsx(sheets))
+    target = CatalogTarget("test_books_" + os.path.basename(scratch).replace("-", "_"), os.path.join(scratch, "wh"))
+    paths = [f"{scratch}/a.xlsx", f"{scratch}/gone.xlsx", f"{scratch}/b.xlsx"]
+    got = [jobs.workbooks_to_warehouse(spark, paths, f"{scratch}/layers", target).collect() for _ in range(2)]
+    assert "gone.xlsx" in caplog.text
+    counts = {(r.stage, r.table_name): r.rows for r in got[0]}
+    assert len(counts) == 36 and sorted(got[0]) == sorted(got[1])
+    stored = jobs.write_clean_layer(spark, f"{scratch}/plain", RAW)
+    assert {n: counts["clean", n] for n in RAW} == {n: df.count() for n, df in stored.items()}
+    assert {n: counts["raw", n] for n in RAW} == {n: len(rows) - 1 for n, rows in folders.items()}
+    built = jobs.write_star(spark, stored, f"{scratch}/star")
+    assert {n: counts["published", n] for n in STAR} == {n: df.count() for n, df in built.items()}
+    with pytest.raises(FileNotFoundError, match="courses"):
+        jobs.workbooks_to_warehouse(spark, [f"{scratch}/b.xlsx"], f"{scratch}/layers", target)

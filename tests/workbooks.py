@@ -9,12 +9,12 @@ RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationsh
 PKG = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 
 
-def write_xlsx(sheets):
+def write_xlsx(sheets, since_1904=False):
     """``sheets``: {name: [[cell, ...], ...]}; a cell is a str, a number, ('date', serial) or None."""
     shared = []
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("xl/workbook.xml", f"<workbook {NS} {RNS}><sheets>" + "".join(
+        zf.writestr("xl/workbook.xml", f"<workbook {NS} {RNS}>" + '<workbookPr date1904="1"/>' * since_1904 + "<sheets>" + "".join(
             f'<sheet name="{escape(n)}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(sheets)) + "</sheets></workbook>")
         zf.writestr("xl/_rels/workbook.xml.rels", f"<Relationships {PKG}>" + "".join(
             f'<Relationship Id="rId{i + 1}" Target="worksheets/sheet{i + 1}.xml" '
