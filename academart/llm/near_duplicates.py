@@ -8,10 +8,13 @@ prefix runs on a little further and pairs of frequent shingles are indexed
 instead.  Hashing the frequent shingles into classes keeps such pairs few.
 
 Documents with equal sets are one node from the start.  Each node is checked
-against the hub it shares most signatures with, twice over, which joins
-groups of copies with about one check for each.  What is left to check are
-pairs that share a signature but are not connected yet.  Every pair above
-the threshold is thus either checked or already in one component.
+against the hub it shares most signatures with, and then, round after round,
+against a neighbour in the shuffled members of its signatures, which joins
+groups of copies with about one check for each and round.  What is left are
+members of one signature that are not connected yet.  They are compared in
+blocks of limited size, and only pairs that pass the bound below leave a
+block.  Every pair above the threshold is thus either checked or already in
+one component.
 
 Whole sets travel only for pairs that pass a bound first: a set's *parity*
 has one bit per hash value, set if an odd number of its shingles fall there, and
@@ -49,6 +52,10 @@ SLOTS = 1 << 21
 PARTS = 64
 #: Bits of the filter that tells which documents' sets to fetch; a full filter fetches more, never fewer.
 FILTER_BITS = 1 << 23
+#: Rounds that look for one more partner of each node before all other pairs are compared.
+ROUNDS = 4
+#: Members of a signature that are compared at once with as many others.
+BLOCK_SETS = 1024
 #: Bits of a parity; sets of so many shingles or more have twice as many, and so on.
 PARITY_BITS = 2048
 _HASH_BITS = np.uint64(6)
@@ -277,6 +284,81 @@ def _marked(docs: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def _halved(parities: np.ndarray, width: int) -> np.ndarray:
+    """Parities (a row each) at a width of fewer words."""
+    while parities.shape[1] > width:
+        parities = parities[:, : parities.shape[1] // 2] ^ parities[:, parities.shape[1] // 2 :]
+    return parities
+
+
+def _similar_members(part: pa.Table, share: tuple[int, int]) -> list[np.ndarray]:
+    """Pairs of unconnected sets in one block whose sizes and parities allow a similarity of ``share``."""
+    up, down = share
+    part = part.take(pa.compute.sort_indices(part["size"]))
+    sets, labels, sizes, own = (part[name].to_numpy() for name in ("set", "label", "size", "own"))
+    across = part["one"][0].as_py() != part["two"][0].as_py()
+    parity = part["parity"].combine_chunks()
+    widths, values = parity.value_lengths().to_numpy(), parity.flatten().to_numpy().view(np.uint64)
+    begin = np.cumsum(widths) - widths
+    low, high = np.searchsorted(sizes * down, sizes * up), np.searchsorted(sizes * up, sizes * down, side="right")
+    # Most members are connected by now, so only those outside the largest group are held against the others.
+    names, members = np.unique(labels, return_counts=True)
+    outside = labels != names[members.argmax()]
+    found = []
+    # Rows are in order of size, so those of one width stand together and no later row has a narrower one.
+    for width in np.unique(widths):
+        first, last = np.searchsorted(widths, width), np.searchsorted(widths, width, side="right")
+        at = np.arange(first, len(widths))
+        same = np.concatenate([_halved(values[begin[at[widths[at] == w]][:, None] + np.arange(w)], width) for w in np.unique(widths[at])])
+        for i in at[outside[at]].tolist():
+            others = np.arange(max(low[i], first), high[i] if i < last else min(high[i], last))
+            others = others[(labels[others] != labels[i]) & (~outside[others] | (others > i) | (i >= last)) & ((own[others] != own[i]) | (not across))]
+            if len(others):
+                differ = np.bitwise_count(same[others - first] ^ same[i - first]).sum(axis=1, dtype=np.int64)
+                total = sizes[others] + sizes[i]
+                others = others[down * (total - differ) >= up * (total + differ)]
+                found.append(np.stack([np.minimum(sets[i], sets[others]), np.maximum(sets[i], sets[others])]))
+    return found
+
+
+def _compare_blocks(share: tuple[int, int]):
+    """Members in order of (signature, one, two) to the pairs of each block that are worth a check."""
+
+    def pairs(part: pa.Table) -> pa.RecordBatch:
+        keys = np.stack([part[name].to_numpy() for name in ("signature", "one", "two")])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), part.num_rows]
+        found = [x for a, b in zip(cuts, cuts[1:], strict=False) for x in _similar_members(part.slice(a, b - a), share)]
+        a, b = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            if held.num_rows <= 4 * BLOCK_SETS:
+                continue
+            ends = [held[name].to_numpy() for name in ("signature", "one", "two")]
+            cut = int(np.flatnonzero(np.any([x != x[-1] for x in ends], axis=0)).max(initial=-1)) + 1
+            if cut:
+                yield pairs(held.slice(0, cut))
+                held = held.slice(cut).combine_chunks()
+        if held is not None and held.num_rows:
+            yield pairs(held)
+
+    return run
+
+
+def _unconnected_pairs(rest: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """All (a, b) pairs of (signature, set, label) rows with one signature and two labels that pass the bound."""
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("signature")) / BLOCK_SETS).cast("int")
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    members = rest.withColumn("blocks", blocks).withColumn("own", own).join(sets.select("set", "size", "parity"), "set")
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = members.select("signature", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "set", "label", "size", "parity")
+    key = ["signature", "one", "two"]
+    return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare_blocks(share), "a long, b long").distinct()
+
+
 class _Checker:
     """Counts common shingles of candidate pairs of sets."""
 
@@ -327,10 +409,12 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
 
     check = _Checker(texts, sets, width, share)
     group = per_doc.select(F.lit(None).cast("long").alias("set"), F.lit(None).cast("long").alias("label")).limit(0)
-    links = None
+    links, settled = None, False
     whole = Window.partitionBy("signature")
     undecided = shared.select("signature", "set")
-    for attempt in range(3):
+    for attempt in range(ROUNDS + 1):
+        if attempt < ROUNDS and settled:
+            continue
         if attempt == 0:
             pairs = shared.filter("hub != set").select(F.col("hub").alias("a"), F.col("set").alias("b"))
         else:
@@ -338,24 +422,23 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
             label = F.coalesce("label", "set").alias("label")
             labelled = undecided.join(group, "set", "left").select("signature", "set", label)
             ends = labelled.withColumns({"low": F.min("label").over(whole), "high": F.max("label").over(whole)})
-            rest = cut_lineage(ends.filter("low != high").select("signature", "set", "label", "low"))
+            rest = cut_lineage(ends.filter("low != high").select("signature", "set", "label"))
             undecided = rest.select("signature", "set")
-            if attempt == 1:
-                lowest = F.min(F.when(F.col("label") == F.col("low"), F.col("set"))).over(whole)
-                pairs = rest.withColumn("hub", lowest).filter("label != low").select(F.col("hub").alias("a"), F.col("set").alias("b"))
-            else:
-                other = rest.select("signature", F.col("set").alias("other"), F.col("label").alias("other_label"))
-                pairs = rest.join(other, "signature").filter("label < other_label").select(F.col("set").alias("a"), F.col("other").alias("b"))
-        pairs = pairs.groupBy("a", "b").count()
-        side_a, side_b = (sets.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
-        pairs = pairs.join(side_a, "a").join(side_b, "b").filter(_may_be_similar(share))
-        if attempt < 2:
+            shuffled = whole.orderBy(F.xxhash64("signature", "set", F.lit(attempt)))
+            beside = rest.withColumns({"other": F.lead("set").over(shuffled), "other_label": F.lead("label").over(shuffled)})
+            pairs = beside.filter("label != other_label").select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
+        if attempt < ROUNDS:
+            side_a, side_b = (sets.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+            pairs = pairs.groupBy("a", "b").count().join(side_a, "a").join(side_b, "b").filter(_may_be_similar(share))
             pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+        else:
+            pairs = _unconnected_pairs(rest, sets, share)
         pairs = cut_lineage(pairs.select("a", "b"))
-        if pairs.isEmpty():
+        new = None if pairs.isEmpty() else cut_lineage(check.links(pairs))
+        settled = new is None or new.isEmpty()
+        if settled:
             continue
-        new = check.links(pairs)
-        links = cut_lineage(new if links is None else links.union(new))
+        links = new if links is None else links.union(new)
         group = connected_components(links, "a", "b").select(F.col("node").alias("set"), F.col("component").alias("label"))
 
     named = per_doc.join(group, "set", "left").select(

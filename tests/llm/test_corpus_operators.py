@@ -257,3 +257,28 @@ def test_neighbours_equal_a_full_search(spark):
         for rank, other in enumerate(np.lexsort((np.arange(300), distance))[:5], 1):
             assert got[query, rank][0] == other and got[query, rank][1] == pytest.approx(distance[other], abs=1e-12)
     assert len(got) == 150 and nearest.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_give_every_unconnected_pair_that_may_be_similar(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    base = rng.integers(0, 2**58, 9000, dtype=np.uint64)
+    sets = []
+    for size in (5, 6, 7, 40, 45, 52, 60, 2000, 2100, 2500, 4000, 5000):
+        for _ in range(4):
+            keep = rng.random(size) < 0.93
+            sets.append(np.unique(np.where(keep, base[:size], rng.integers(0, 2**58, size, dtype=np.uint64))))
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    parity = near_duplicates._parities(owner, np.concatenate(sets), len(sets)).to_pylist()
+    labels = [i if i % 3 else 0 for i in range(len(sets))]
+    table = spark.createDataFrame([(i, len(x), p) for i, (x, p) in enumerate(zip(sets, parity, strict=True))], "set long, size long, parity array<long>")
+    rest = spark.createDataFrame([(s, i, labels[i]) for s in (1, 2) for i in range(len(sets))], "signature long, set long, label long")
+    similar = {
+        (i, j)
+        for i, j in itertools.combinations(range(len(sets)), 2)
+        if labels[i] != labels[j] and 4 * len(np.intersect1d(sets[i], sets[j])) >= 3 * len(np.union1d(sets[i], sets[j]))
+    }
+    for size in (1024, 7):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SETS", size)
+        found = [tuple(r) for r in near_duplicates._unconnected_pairs(rest, table, (3, 4)).collect()]
+        assert similar <= set(found) and len(found) == len(set(found)) and len(similar) > 20
+        assert len(found) < 3 * len(similar) and all(labels[i] != labels[j] for i, j in found)
