@@ -53,7 +53,7 @@ PARTS = 64
 #: Bits of the filter that tells which documents' sets to fetch; a full filter fetches more, never fewer.
 FILTER_BITS = 1 << 23
 #: Rounds that look for one more partner of each node before all other pairs are compared.
-ROUNDS = 4
+ROUNDS = 3
 #: Members of a signature that are compared at once with as many others.
 BLOCK_SETS = 1024
 #: Bits of a parity; sets of so many shingles or more have twice as many, and so on.
@@ -359,6 +359,17 @@ def _unconnected_pairs(rest: DataFrame, sets: DataFrame, share: tuple[int, int])
     return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare_blocks(share), "a long, b long").distinct()
 
 
+def _joined_groups(group: DataFrame, links: DataFrame) -> DataFrame:
+    """(set, label) rows after more links; only labels are followed, so a round costs what it joins."""
+    for end in "ab":
+        links = links.join(group.select(F.col("set").alias(end), F.col("label").alias(f"label_{end}")), end, "left").withColumn(end, F.coalesce(f"label_{end}", end))
+    found = connected_components(links.select("a", "b"), "a", "b")
+    fresh = found.join(group, found["node"] == group["set"], "left_anti").select("node", F.col("node").alias("label"))
+    labelled = group.union(fresh)
+    joined = labelled.join(found, F.col("label") == F.col("node"), "left")
+    return cut_lineage(joined.select("set", F.coalesce("component", "label").alias("label")))
+
+
 class _Checker:
     """Counts common shingles of candidate pairs of sets."""
 
@@ -409,7 +420,7 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
 
     check = _Checker(texts, sets, width, share)
     group = per_doc.select(F.lit(None).cast("long").alias("set"), F.lit(None).cast("long").alias("label")).limit(0)
-    links, settled = None, False
+    settled = False
     whole = Window.partitionBy("signature")
     undecided = shared.select("signature", "set")
     for attempt in range(ROUNDS + 1):
@@ -438,8 +449,7 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
         settled = new is None or new.isEmpty()
         if settled:
             continue
-        links = new if links is None else links.union(new)
-        group = connected_components(links, "a", "b").select(F.col("node").alias("set"), F.col("component").alias("label"))
+        group = _joined_groups(group, new)
 
     named = per_doc.join(group, "set", "left").select(
         "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set")).alias("label")
