@@ -53,7 +53,9 @@ PARTS = 64
 #: Bits of the filter that tells which documents' sets to fetch; a full filter fetches more, never fewer.
 FILTER_BITS = 1 << 23
 #: Rounds that look for one more partner of each node before all other pairs are compared.
-ROUNDS = 3
+ROUNDS = 2
+#: Up to so many members of a signature are paired by a join; more are compared in blocks.
+FEW_SETS = 32
 #: Members of a signature that are compared at once with as many others.
 BLOCK_SETS = 1024
 #: Bits of a parity; sets of so many shingles or more have twice as many, and so on.
@@ -348,15 +350,26 @@ def _compare_blocks(share: tuple[int, int]):
     return run
 
 
+def _bounded(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """The pairs (a, b, ...) whose sizes and parities allow a similarity of ``share``."""
+    side_a, side_b = (sets.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    return pairs.join(side_a, "a").join(side_b, "b").filter(_may_be_similar(share))
+
+
 def _unconnected_pairs(rest: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     """All (a, b) pairs of (signature, set, label) rows with one signature and two labels that pass the bound."""
-    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("signature")) / BLOCK_SETS).cast("int")
+    counted = rest.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("signature")))
+    few = counted.filter(F.col("members") <= FEW_SETS).drop("members")
+    other = few.select("signature", F.col("set").alias("other"), F.col("label").alias("other_label"))
+    joined = few.join(other, "signature").filter("set < other and label != other_label").select(F.col("set").alias("a"), F.col("other").alias("b"))
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    members = rest.withColumn("blocks", blocks).withColumn("own", own).join(sets.select("set", "size", "parity"), "set")
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = members.select("signature", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "set", "label", "size", "parity")
+    many = counted.filter(F.col("members") > FEW_SETS).withColumn("blocks", blocks).withColumn("own", own).join(sets.select("set", "size", "parity"), "set")
+    many = many.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = many.select("signature", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "set", "label", "size", "parity")
     key = ["signature", "one", "two"]
-    return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare_blocks(share), "a long, b long").distinct()
+    compared = dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare_blocks(share), "a long, b long")
+    return _bounded(joined.distinct(), sets, share).select("a", "b").union(compared).distinct()
 
 
 def _joined_groups(group: DataFrame, links: DataFrame) -> DataFrame:
@@ -439,9 +452,7 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
             beside = rest.withColumns({"other": F.lead("set").over(shuffled), "other_label": F.lead("label").over(shuffled)})
             pairs = beside.filter("label != other_label").select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
         if attempt < ROUNDS:
-            side_a, side_b = (sets.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
-            pairs = pairs.groupBy("a", "b").count().join(side_a, "a").join(side_b, "b").filter(_may_be_similar(share))
-            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+            pairs = _bounded(pairs.groupBy("a", "b").count(), sets, share).groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         else:
             pairs = _unconnected_pairs(rest, sets, share)
         pairs = cut_lineage(pairs.select("a", "b"))

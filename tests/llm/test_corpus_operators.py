@@ -277,8 +277,9 @@ def test_blocks_give_every_unconnected_pair_that_may_be_similar(spark, monkeypat
         for i, j in itertools.combinations(range(len(sets)), 2)
         if labels[i] != labels[j] and 4 * len(np.intersect1d(sets[i], sets[j])) >= 3 * len(np.union1d(sets[i], sets[j]))
     }
-    for size in (1024, 7):
+    for size, few in ((1024, 0), (7, 0), (7, 100)):
         monkeypatch.setattr(near_duplicates, "BLOCK_SETS", size)
+        monkeypatch.setattr(near_duplicates, "FEW_SETS", few)
         found = [tuple(r) for r in near_duplicates._unconnected_pairs(rest, table, (3, 4)).collect()]
         assert similar <= set(found) and len(found) == len(set(found)) and len(similar) > 20
         assert len(found) < 3 * len(similar) and all(labels[i] != labels[j] for i, j in found)
