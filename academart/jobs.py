@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from academart.operators import sketches
 from academart.plans import prerequisites as prq
-from academart.plans import quality, registry, reports, star
+from academart.plans import labels, quality, registry, reports, star, timelines
 from academart.plans.cleaning import RAW_ROW, clean_table
 from academart.schemas import CLEAN, CORE_TABLES, RAW, STAR, STAR_LOAD_ORDER
 from academart.session import work_dir
@@ -457,6 +457,25 @@ def student_transcripts(spark, source_dir):
     return registry.student_transcripts(c["exam_results"], c["grades"], star.dim_courses(c["courses"]))
 
 
+def retention_curves(spark, source_dir):
+    return timelines.retention_curves(*_clean_many(spark, source_dir, ["students", "student_dropout_log", "semesters"]).values())
+
+
+def exam_features_as_of(spark, source_dir):
+    return timelines.exam_features_as_of(*_clean_many(spark, source_dir, ["exam_results", "attendance_records"]).values())
+
+
+# Columns whose values are labels typed by staff.
+LABEL_COLUMNS = (
+    ("departments", "DepartmentName"), ("faculties", "Specialization"), ("student_course_enrollments", "EnrollmentStatus"),
+    ("faculty_course_assignments", "Role"), ("student_dropout_log", "Reason"), ("courses", "Type"), ("exam_schedule", "Type"),
+)
+
+
+def label_variants(spark, source_dir):
+    return labels.label_variants({(table, column): clean(spark, source_dir, table) for table, column in LABEL_COLUMNS})
+
+
 def exam_timetable_review(spark, source_dir):
     names = ["exam_schedule", "semesters", "student_course_enrollments", "classrooms"]
     return registry.exam_timetable_review(*_clean_many(spark, source_dir, names).values())

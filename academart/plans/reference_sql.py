@@ -275,6 +275,41 @@ FROM fact""",
     _FACT,
 )
 
+RETENTION_CURVES = with_clean(
+    ["students", "student_dropout_log", "semesters"],
+    """SELECT r.admission_year, r.days, r.at_risk, r.withdrawals,
+       (SELECT product(1 - p.withdrawals / p.at_risk) FROM risk p WHERE p.admission_year = r.admission_year AND p.days <= r.days) AS retained_share
+FROM risk r""",
+    """observed AS (
+  SELECT a.StudentID, a.admitted, min(d.DropoutDate) AS gone, (SELECT max(EndDate) FROM clean_semesters) AS stop
+  FROM (SELECT StudentID, min(AdmissionDate) AS admitted FROM clean_students WHERE StudentID IS NOT NULL GROUP BY StudentID) a
+  LEFT JOIN clean_student_dropout_log d ON d.StudentID = a.StudentID AND d.DropoutDate >= a.admitted AND d.DropoutDate <= (SELECT max(EndDate) FROM clean_semesters)
+  WHERE a.admitted <= (SELECT max(EndDate) FROM clean_semesters) GROUP BY ALL),
+spans AS (SELECT CAST(year(admitted) AS INTEGER) AS admission_year, CAST(coalesce(gone, stop) - admitted AS INTEGER) AS days, gone FROM observed),
+risk AS (
+  SELECT d.admission_year, d.days, count(*) AS at_risk, count(*) FILTER (WHERE s.gone IS NOT NULL AND s.days = d.days) AS withdrawals
+  FROM (SELECT DISTINCT admission_year, days FROM spans WHERE gone IS NOT NULL) d
+  JOIN spans s ON s.admission_year = d.admission_year AND s.days >= d.days GROUP BY ALL)""",
+)
+
+EXAM_FEATURES_AS_OF = with_clean(
+    ["exam_results", "attendance_records"],
+    """SELECT x.StudentID, x.CourseID, x.ExamType, x.Date, x.Score, coalesce(s.sessions, 0) AS sessions, s.attended_share,
+       CAST(x.Date - s.latest AS INTEGER) AS days_since_session, coalesce(e.earlier, 0) AS earlier_exams, e.mean AS earlier_mean_score
+FROM clean_exam_results x
+LEFT JOIN (
+  SELECT k.StudentID, k.CourseID, k.Date, count(*) AS sessions, max(a.Date) AS latest,
+         count(*) FILTER (WHERE a.Status IN ('PRESENT', 'LATE')) / nullif(count(a.Status), 0) AS attended_share
+  FROM (SELECT DISTINCT StudentID, CourseID, Date FROM clean_exam_results) k
+  JOIN clean_attendance_records a ON a.StudentID = k.StudentID AND a.CourseID = k.CourseID AND a.Date < k.Date GROUP BY ALL
+) s ON s.StudentID = x.StudentID AND s.CourseID = x.CourseID AND s.Date = x.Date
+LEFT JOIN (
+  SELECT k.StudentID, k.Date, count(*) AS earlier, avg(p.Score) AS mean
+  FROM (SELECT DISTINCT StudentID, Date FROM clean_exam_results) k
+  JOIN clean_exam_results p ON p.StudentID = k.StudentID AND p.Date < k.Date AND p.Score IS NOT NULL GROUP BY ALL
+) e ON e.StudentID = x.StudentID AND e.Date = x.Date""",
+)
+
 _STAR_COUNTS = """SELECT 'dim_students' AS table_name, (SELECT count(*) FROM clean_students) AS row_count
 UNION ALL SELECT 'dim_courses', (SELECT count(*) FROM clean_courses)
 UNION ALL SELECT 'dim_faculty', (SELECT count(*) FROM clean_faculties)
@@ -310,6 +345,8 @@ QUERIES.update(
         "build_star_schema": BUILD_STAR_SCHEMA,
         "publish_star_schema": PUBLISH_STAR_SCHEMA,
         "warehouse_refresh": PUBLISH_STAR_SCHEMA,
+        "retention_curves": RETENTION_CURVES,
+        "exam_features_as_of": EXAM_FEATURES_AS_OF,
     }
 )
 
