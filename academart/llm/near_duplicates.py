@@ -9,8 +9,8 @@ instead.  Hashing the frequent shingles into classes keeps such pairs few.
 
 Documents with equal sets are one node from the start.  Each node is checked
 against the hub it shares most signatures with, and then, round after round,
-against a neighbour in the shuffled members of its signatures, which joins
-groups of copies with about one check for each and round.  What is left are
+against some neighbours in the shuffled members of its signatures, which joins
+groups of copies with a few checks for each.  What is left are
 members of one signature that are not connected yet.  They are compared in
 blocks of limited size, and only pairs that pass the bound below leave a
 block.  Every pair above the threshold is thus either checked or already in
@@ -52,8 +52,10 @@ SLOTS = 1 << 21
 PARTS = 64
 #: Bits of the filter that tells which documents' sets to fetch; a full filter fetches more, never fewer.
 FILTER_BITS = 1 << 23
-#: Rounds that look for one more partner of each node before all other pairs are compared.
+#: Rounds that look for partners of each node before all other pairs are compared.
 ROUNDS = 2
+#: Partners that a node is checked against in a round after the first.
+PARTNERS = 4
 #: Up to so many members of a signature are paired by a join; more are compared in blocks.
 FEW_SETS = 32
 #: Members of a signature that are compared at once with as many others.
@@ -452,7 +454,8 @@ def similar_groups(docs: DataFrame, width: int = 5, share: tuple[int, int] = (3,
             beside = rest.withColumns({"other": F.lead("set").over(shuffled), "other_label": F.lead("label").over(shuffled)})
             pairs = beside.filter("label != other_label").select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
         if attempt < ROUNDS:
-            pairs = _bounded(pairs.groupBy("a", "b").count(), sets, share).groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+            best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), F.desc("a")))
+            pairs = _bounded(pairs.groupBy("a", "b").count(), sets, share).withColumn("best", best).filter(F.col("best") <= (PARTNERS if attempt else 1))
         else:
             pairs = _unconnected_pairs(rest, sets, share)
         pairs = cut_lineage(pairs.select("a", "b"))
