@@ -121,7 +121,8 @@ def fit(examples: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     """Train on texts with a known language; the caller bounds their number.
 
     Executors cut the windows; only those reach the driver.  Rows without a
-    language or without text are left out.
+    language or without text are left out; if none remains, every text is
+    later predicted as ``und``.
     """
 
     def work(batch: pa.RecordBatch):
@@ -137,7 +138,7 @@ def fit(examples: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     known = examples.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(text_col, F.col(lang_col).alias("lang"))
     rows = known.mapInArrow(per_batch(work), "lang string, bytes binary").toArrow()
     if not rows.num_rows:
-        raise ValueError("no text with a language to learn from")
+        return train(np.zeros((1, WINDOW), np.uint8), np.zeros(1, np.int64), ["und"])
     languages = sorted(set(rows["lang"].to_pylist()))
     windows = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8).reshape(-1, WINDOW)
     return train(windows, np.array([languages.index(x) for x in rows["lang"].to_pylist()]), languages)

@@ -154,6 +154,9 @@ def test_languages_by_held_out_texts(spark):
     examples = spark.createDataFrame([(text(x), x) for x in list(sounds) * 60] + [("?", None), (None, "xx")], "text string, lang string")
     got = language.predict(documents(spark, [text("xx"), text("yy"), text("zz"), None, "12 !", ""]), language.fit(examples)).collect()
     assert [r.lang_pred for r in sorted(got)] == ["xx", "yy", "zz", "und", "und", "und"]
+    nothing = language.fit(examples.limit(0))
+    assert [r.lang_pred for r in language.predict(documents(spark, [text("xx")]), nothing).collect()] == ["und"]
+    assert language.predict(documents(spark, ["x"]).limit(0), nothing).count() == 0
 
 
 def test_archives_read_back_through_the_index(spark, scratch):
