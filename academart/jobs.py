@@ -19,15 +19,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from academart.functions.text import strip
 from academart.operators import sketches
 from academart.plans import prerequisites as prq
-from academart.plans import labels, quality, registry, reports, star, timelines
+from academart.plans import dependencies, exams, labels, quality, registry, reports, scores, star, timelines
 from academart.plans.cleaning import RAW_ROW, clean_table
 from academart.schemas import CLEAN, CORE_TABLES, RAW, STAR, STAR_LOAD_ORDER
 from academart.session import work_dir
 from academart.sources import csv as csvio
-from academart.sources.raw import ORDER, missing_tables, read_raw_table, table_path
+from academart.sources.raw import ORDER, missing_tables, read_raw_table, table_path, tokens_to_null
 from academart.sources.warehouse import CatalogTarget, publish
 from academart.sources.workbook import extract
 
@@ -58,8 +60,8 @@ def _write_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(version)
 
 
-def _in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Run independent write tasks concurrently; results keep the input order."""
+def _in_parallel[T](tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent tasks concurrently; results keep the input order."""
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
         return {name: futures[name].result() for name in tasks}
@@ -481,6 +483,19 @@ def exam_timetable_review(spark, source_dir):
     return registry.exam_timetable_review(*_clean_many(spark, source_dir, names).values())
 
 
+def exam_plan(spark, source_dir):
+    """Plan a slot and a room for every course of each term; the plan is written only if no student sits two exams at once."""
+    enrollments, classrooms = _clean_many(spark, source_dir, ["student_course_enrollments", "classrooms"]).values()
+    plan = exams.exam_plan(enrollments, classrooms)
+    if not exams.double_bookings(plan, enrollments).isEmpty():
+        raise RuntimeError("the exam plan books students twice; nothing was written")
+    return _write_parquet(spark, plan, work_dir(spark, source_dir, "exam_plan"))
+
+
+def adjusted_course_scores(spark, source_dir, penalty: float = 1.0):
+    return scores.adjusted_course_scores(clean(spark, source_dir, "exam_results"), penalty)
+
+
 # ------------------------------------------------------------------ quality
 
 def raw_quality_profile(spark, source_dir):
@@ -488,6 +503,19 @@ def raw_quality_profile(spark, source_dir):
     return quality.raw_quality_profile(scans)
 
 
+def column_dependencies(spark, source_dir, max_percent: float = 1.0):
+    """For each column of every raw table, the smallest sets of columns that determine it."""
+
+    def search(name: str):
+        raw = read_raw_table(spark, source_dir, name)
+        text = [strip(f.name).alias(f.name) if f.dataType == StringType() else F.col(f.name) for f in RAW[name].fields]
+        return dependencies.column_dependencies(tokens_to_null(raw.select(*text), RAW[name]), max_percent)
+
+    found = _in_parallel({name: (lambda n=name: search(n)) for name in RAW})
+    rows = [(name, *row) for name, part in found.items() for row in part]
+    return spark.createDataFrame(rows, "table_name string, dependent string, determinant string, exceptions long, groups long")
+
+
 def rejected_rows_report(spark, source_dir):
     """Count dropped raw rows by table and reason; the rows go to a quarantine table."""
     names = [n for n in CORE_TABLES if n != "semesters"]
