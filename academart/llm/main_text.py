@@ -21,6 +21,7 @@ import hashlib
 import html
 import json
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -36,14 +37,15 @@ from academart.llm.common import cut_lineage, per_batch, ship_by_value
 SLOT, MAIN_SLOT, ASIDE_SLOT = "#", "#main", "#aside"
 #: Longest group of tokens that is looked for as a repeat.
 LONGEST_REPEAT = 12
-#: Seconds after which a page counts as not matched by its site's wrapper.
-MATCH_SECONDS = 2
 #: Different pages that must share a text before it can belong to the template; two may just be copies.
 TEMPLATE_PAGES = 3
 SALTS = 16
+#: A tag's attributes and its end.  It ends at the page's end if nothing closes it, and a quote that stays open is none,
+#: so every ``<name`` is read once.
+_REST = r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?:[\"'][^>]*+)?)(?:>|\Z)"
 _TOKEN = regex.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b{_REST}.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9-]*){_REST}|<[!?/][^>]*+(?:>|\Z)",
     regex.IGNORECASE | regex.DOTALL,
 )
 _NAMES = regex.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", regex.IGNORECASE)
@@ -52,8 +54,10 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no main text.
-_ASIDE = frozenset("head title nav header footer aside form button menu dialog figcaption".split())
+_ASIDE = frozenset("head title nav header footer aside form menu dialog".split())
 _MAIN = frozenset("article main".split())
+#: Elements whose text stays, whatever their class, id or role.
+_NAMELESS = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 #: Names in a class, id or role that mark an element as no main text, alone or joined with each other and ``_PLACES``.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted recommended related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -90,33 +94,24 @@ def _slot_kinds(elements: list[tuple[int, bool, bool, bool]], blocks: list[tuple
             out.append(flag or parent >= 0 and out[parent])
         return out
 
+    def held(sizes: list[int]) -> list[int]:
+        for i in range(len(elements) - 1, 0, -1):  # elements come after those around them
+            sizes[elements[i][0]] += sizes[i]
+        return sizes
+
     by_tag, main = inside([x[1] for x in elements]), inside([x[3] for x in elements])
     named = [x[2] for x in elements]
     if any(named):
-
-        def around(element: int) -> list[int]:
-            found = []
-            while element >= 0:
-                if named[element]:
-                    found.append(element)
-                element = elements[element][0]
-            return found
-
-        articles = [i for i, x in enumerate(elements) if x[3] and not by_tag[i]]
-        enclosing = [around(i) for i in articles]
-        if all(enclosing):
-            for i in {i for found in enclosing for i in found}:
-                named[i] = False
+        articles = [x[3] and not tag for x, tag in zip(elements, by_tag, strict=True)]
+        if all(name for name, article in zip(inside(named), articles, strict=True) if article):
+            named = [name and not n for name, n in zip(named, held([int(x) for x in articles]), strict=True)]
         texts = [(element, size) for _, element, size in blocks if not by_tag[element]]
         texts = [x for x in texts if main[x[0]]] or texts
-        held: dict[int, int] = {}
+        sizes = [0] * len(elements)
         for element, size in texts:
-            for i in around(element):
-                held[i] = held.get(i, 0) + size
-        total = sum(size for _, size in texts)
-        for i, size in held.items():
-            if 2 * size > total:
-                named[i] = False
+            sizes[element] += size
+        sizes = held(sizes)
+        named = [name and not 2 * size > sizes[0] for name, size in zip(named, sizes, strict=True)]
     by_name = inside(named)
     return [ASIDE_SLOT if a or b else MAIN_SLOT if c else SLOT for a, b, c in zip(by_tag, by_name, main, strict=True)]
 
@@ -128,6 +123,7 @@ def tokens(page: str) -> list[tuple[str, str]]:
     elements = [(-1, False, False, False)]
     blocks: list[tuple[int, int, int]] = []
     open_: list[tuple[str, int]] = []
+    depth: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
@@ -143,26 +139,29 @@ def tokens(page: str) -> list[tuple[str, str]]:
         if in_link:
             linked += match.start() - at
         at = match.end()
-        if (name := match.group(3)) is None:
+        if (name := match.group(4)) is None:
             continue
         name = name.lower()
         if name == "a":
-            in_link = not match.group(2)
-        names = _aside_names(match.group(4)) if match.group(4) else []
-        ends = bool(match.group(2)) and any(x[0] == name for x in open_)
+            in_link = not match.group(3)
+        names = _aside_names(match.group(5)) if match.group(5) else []
+        ends = bool(match.group(3)) and depth[name] > 0
         if name in _INLINE and not names and not ends:
             continue
         close()
         if name in _VOID:
             continue
-        found.append((f"{match.group(2)}{name}{''.join('.' + n for n in names)}", ""))
+        found.append((f"{match.group(3)}{name}{''.join('.' + n for n in names)}", ""))
         if ends:
-            while open_.pop()[0] != name:
-                pass
-        elif not match.group(2):
-            aside = name in _ASIDE and not (name == "header" and any(elements[i][3] for _, i in open_))
-            elements.append((open_[-1][1] if open_ else 0, aside, bool(names) and name not in ("html", "body", *_MAIN), name in _MAIN))
+            closed = None
+            while closed != name:
+                closed = open_.pop()[0]
+                depth[closed] -= 1
+        elif not match.group(3):
+            aside = name in _ASIDE and not (name == "header" and any(depth[x] for x in _MAIN))
+            elements.append((open_[-1][1] if open_ else 0, aside, bool(names) and name not in _NAMELESS, name in _MAIN))
             open_.append((name, len(elements) - 1))
+            depth[name] += 1
     text.append(page[at:])
     close()
     kinds = _slot_kinds(elements, blocks)
@@ -247,35 +246,63 @@ def load(wrapper: str) -> list:
 
 
 @lru_cache(maxsize=1024)
-def compile_wrapper(wrapper: str) -> tuple[regex.Pattern, dict[str, str], list[str]]:
-    """A wrapper as a pattern over one character per token, its alphabet, and the slot kind of each capture group."""
-    alphabet: dict[str, str] = {}
-    slots: list[str] = []
+def compile_wrapper(wrapper: str) -> tuple[list[str | None], list[tuple[int, ...]]]:
+    """A wrapper as numbered states: the token each one reads, if any, and the states that may follow, the preferred one first.
 
-    def write(items) -> str:
-        out = []
+    The last state is the end of the page.
+    """
+    reads: list[str | None] = []
+    follow: list[tuple[int, ...]] = []
+
+    def write(items) -> None:
         for item in items:
+            at = len(reads)
+            if isinstance(item, str) or item[0] == "?":
+                reads.append(item if isinstance(item, str) else None)
+                follow.append((at + 1,))
             if isinstance(item, tuple):
-                out.append(f"(?:{write(item[1])}){item[0]}")
-                continue
-            letter = alphabet.setdefault(item, chr(0xF0000 + len(alphabet)))
-            if item.startswith(SLOT):
-                slots.append(item)
-                letter = f"({letter})"
-            out.append(letter)
-        return "".join(out)
+                write(item[1])
+                if item[0] == "?":
+                    follow[at] = (at + 1, len(reads))
+                else:
+                    reads.append(None)
+                    follow.append((at, len(reads)))
 
-    return regex.compile(write(load(wrapper))), alphabet, slots
+    write(load(wrapper))
+    return [*reads, None], [*follow, ()]
 
 
 def filled_slots(wrapper: str, names: list[str]) -> dict[int, int]:
-    """For each ``SLOT`` token of a page its number in the wrapper's slots; empty if the wrapper does not match in time."""
-    pattern, alphabet, slots = compile_wrapper(wrapper)
-    try:
-        match = pattern.fullmatch("".join(alphabet.get(name, "\0") for name in names), timeout=MATCH_SECONDS)
-    except TimeoutError:
-        match = None
-    return {i: g for g, kind in enumerate(slots, 1) if kind == SLOT for i in match.starts(g)} if match else {}
+    """For each ``SLOT`` token of a page the wrapper's state that reads it; empty if the wrapper does not match the page.
+
+    Optional and repeated groups are taken where they can be.  No state is
+    tried twice at one token, so the work is at most tokens times states.
+    """
+    reads, follow = compile_wrapper(wrapper)
+    tried: set[tuple[int, int]] = set()
+    path: list[tuple[int, int]] = []  # (token, state) of the slots filled so far
+    open_ = [(0, 0, 0)]
+    while open_:
+        at, state, filled = open_.pop()
+        del path[filled:]
+        while True:
+            if state == len(reads) - 1:
+                if at == len(names):
+                    return dict(path)
+                break
+            if reads[state] is not None:
+                if at == len(names) or names[at] != reads[state]:
+                    break
+                if names[at] == SLOT:
+                    path.append((at, state))
+                at, state = at + 1, state + 1
+                continue
+            if (at, state) in tried:
+                break
+            tried.add((at, state))
+            state, other = follow[state]
+            open_.append((at, other, len(path)))
+    return {}
 
 
 def text_hash(text: str) -> int:
@@ -387,7 +414,8 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by one space.  A null or empty page has an
-empty text; pages without a host share a wrapper.    """
+    empty text; pages without a host share a wrapper.
+    """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[^:/]*://([^/?#:]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"), host.alias("host"))
 
