@@ -25,8 +25,9 @@ WINDOW = 128
 WIDTHS = (2, 4)
 FILTERS = 16
 SYMBOLS = 64
-#: Windows of one training text, evenly spread over it.
-TRAINING_WINDOWS = 2
+#: Training goes over all windows as often as it takes to make at least so many steps.
+TRAINING_STEPS = 640
+TRAINING_BATCH = 128
 BATCH_WINDOWS = 512
 
 
@@ -82,21 +83,28 @@ def cut_windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return np.where(at < stops[:, None], data[np.minimum(at, max(0, len(data) - 1))], 0).astype(np.uint8)
 
 
-def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 5, rate: float = 0.01, seed: int = 5) -> ByteNetwork:
+def whole_texts(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the first byte of each window when texts are cut end to end."""
+    counts = -(-np.diff(offsets) // WINDOW)
+    rows = np.repeat(np.arange(len(counts)), counts)
+    return rows, offsets[rows] + (np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]) * WINDOW
+
+
+def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], rate: float = 0.01, seed: int = 5) -> ByteNetwork:
     """Fit by Adam on the cross-entropy; only the strongest place of each filter has a gradient."""
     random = np.random.default_rng(seed)
     common = np.argsort(-np.bincount(windows.ravel(), minlength=256), kind="stable")[: SYMBOLS - 1]
     symbols = np.zeros(256, np.int64)
     symbols[common] = np.arange(1, SYMBOLS)
-    windows = symbols[windows]
     tables = [random.normal(0, 0.1, (w, SYMBOLS, FILTERS)).astype(np.float32) for w in WIDTHS]
     size = FILTERS * len(WIDTHS)
     net = ByteNetwork(languages, symbols, tables, random.normal(0, 0.1, (size, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32))
     values = [*net.tables, net.dense, net.bias]
     means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for _ in range(epochs):
-        for part in np.array_split(random.permutation(len(windows)), max(1, len(windows) // 128)):
-            x, y = windows[part], labels[part]
+    batches = max(1, len(windows) // TRAINING_BATCH)
+    for _ in range(-(-TRAINING_STEPS // batches)):
+        for part in np.array_split(random.permutation(len(windows)), batches):
+            x, y = symbols[windows[part]], labels[part]
             features, places = net.features(x)
             error = net.probabilities(features)
             error[np.arange(len(y)), y] -= 1
@@ -118,9 +126,9 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
 
 
 def fit(examples: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteNetwork:
-    """Train on texts with a known language; the caller bounds their number.
+    """Train on whole texts with a known language; the caller bounds their number.
 
-    Executors cut the windows; only those reach the driver.  Rows without a
+    Executors cut the windows; the driver holds them all, as many bytes as the texts have.  Rows without a
     language or without text are left out; if none remains, every text is
     later predicted as ``und``.
     """
@@ -128,11 +136,8 @@ def fit(examples: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     def work(batch: pa.RecordBatch):
         data, offsets = text_bytes(batch.column(0))
         data = lower_ascii(data)
-        sizes = np.diff(offsets)
-        spread = np.linspace(0, 1, TRAINING_WINDOWS)
-        starts = (offsets[:-1, None] + np.maximum(sizes - WINDOW, 0)[:, None] * spread).astype(np.int64).ravel()
-        rows = np.repeat(np.arange(batch.num_rows), TRAINING_WINDOWS)
-        windows = cut_windows(data, starts, offsets[1:][rows]) if len(data) else np.zeros((len(starts), WINDOW), np.uint8)
+        rows, starts = whole_texts(offsets)
+        windows = cut_windows(data, starts, offsets[1:][rows])
         yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(rows)), pa.array([w.tobytes() for w in windows], pa.binary())], names=["lang", "bytes"])
 
     known = examples.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(text_col, F.col(lang_col).alias("lang"))
@@ -153,9 +158,7 @@ def predict(docs: DataFrame, net: ByteNetwork, id_col: str = "doc_id", text_col:
     def work(batch: pa.RecordBatch):
         data, offsets = text_bytes(batch.column(1))
         data = lower_ascii(data)
-        counts = -(-np.diff(offsets) // WINDOW)
-        rows = np.repeat(np.arange(batch.num_rows), counts)
-        starts = offsets[rows] + (np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]) * WINDOW
+        rows, starts = whole_texts(offsets)
         sums = np.zeros((batch.num_rows, len(net.languages)))
         tables = net.pair_tables()
         for a in range(0, len(rows), BATCH_WINDOWS):
@@ -164,7 +167,7 @@ def predict(docs: DataFrame, net: ByteNetwork, id_col: str = "doc_id", text_col:
             edges = np.flatnonzero(np.append(True, some[1:] != some[:-1]))
             sums[some[edges]] += np.add.reduceat(found, edges)
         best = sums.argmax(axis=1)
-        score = sums[np.arange(len(best)), best] / np.maximum(counts, 1)
+        score = sums[np.arange(len(best)), best] / np.maximum(np.bincount(rows, minlength=batch.num_rows), 1)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(np.array(net.languages, object)[best], pa.string()), pa.array(score)], names=["id", "letters", "lang", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()

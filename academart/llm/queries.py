@@ -15,6 +15,8 @@ from academart.session import shared_root
 
 #: Most labelled rows that a classifier is trained on; they are picked by a hash of their id.
 TRAINING_ROWS = 8_000
+#: Most labelled texts that the language network reads, each one whole.
+LANGUAGE_ROWS = 2_000
 TOXIC_FROM = 0.3
 
 
@@ -84,7 +86,7 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document, learned from documents outside the held-out fold."""
     documents = table(spark, source_dir, "documents")
     known = documents.filter(F.col("lang").isNotNull() & (_fold("doc_id", 3) != 1))
-    examples = documents.select("doc_id", "text").join(_training_keys(known.select("doc_id", "lang"), "doc_id"), "doc_id")
+    examples = documents.select("doc_id", "text").join(_training_keys(known.select("doc_id", "lang"), "doc_id", LANGUAGE_ROWS), "doc_id")
     found = language.predict(documents, language.fit(examples))
     return found.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
 
