@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -232,7 +233,7 @@ def _fetch_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _cut_out(batch: pa.RecordBatch, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """(doc, text, spans) rows to what is left of each text."""
     data, offsets = text_bytes(batch.column(1))
     found = batch.column(2)
@@ -241,7 +242,13 @@ def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     lengths = np.diff(offsets)
     stops = np.minimum(starts + sizes, lengths[rows])
     within = starts < stops  # another row of the same id may be longer
-    rows, starts, stops = merge_spans(rows[within], starts[within], stops[within])
+    rows, starts, stops = rows[within], starts[within], stops[within]
+    if whole_characters:
+        inner = np.append((data & 0xC0) == 0x80, False)  # bytes after the first of their character
+        for _ in range(3):
+            starts = starts - (inner[offsets[rows] + starts] & (starts > 0))
+            stops = stops + (inner[offsets[rows] + stops] & (stops < lengths[rows]))
+    rows, starts, stops = merge_spans(rows, starts, stops)
     removed = np.bincount(rows, weights=stops - starts, minlength=batch.num_rows).astype(np.int64)
     change = np.zeros(len(data) + 1, np.int8)
     change[offsets[rows] + starts] += 1
@@ -261,12 +268,13 @@ def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Cut earlier-seen strings of ``length`` bytes out of every text.
 
     One row per row of ``docs``: its id, n_bytes, n_removed, n_spans (maximal
     removed runs) and ``kept``, the remaining bytes joined.  They may split a
-    character.  ``id_col`` is a whole number that orders the documents.  A
+    character; with ``whole_characters`` a character goes if any of its bytes
+    does.  ``id_col`` is a whole number that orders the documents.  A
     null text counts as empty; rows with a null id are kept whole and are no
     one's earlier copy; rows that repeat an id are one document, so they do
     not remove each other.
@@ -302,7 +310,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     return (
         by_doc.join(spans, "doc", "left")
         .select("doc", "text", "spans")
-        .mapInArrow(_per_block(_cut_out), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(_per_block(partial(_cut_out, whole_characters=whole_characters)), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("doc", id_col)
     )
 

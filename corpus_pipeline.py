@@ -41,12 +41,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut out every 100-byte string seen earlier; ``n_chars`` follows, other columns stay.
 
-    What a cut leaves of a split character is dropped too.  A document may
-    end up empty; it keeps its row.
+    Characters that a cut would split go whole.  A document may end up empty;
+    it keeps its row.
     """
-    left = repeats.remove_repeats(docs, id_col=ROW).filter("n_removed > 0")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = docs.join(left.select(ROW, text.alias("_left")), ROW, "left")
+    left = repeats.remove_repeats(docs, id_col=ROW, whole_characters=True).filter("n_removed > 0")
+    changed = docs.join(left.select(ROW, F.col("kept").cast("string").alias("_left")), ROW, "left")
     changed = changed.withColumns({"n_chars": F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.char_length("_left")), "text": F.coalesce("_left", "text")})
     return changed.select([F.col(c).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 

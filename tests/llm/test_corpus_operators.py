@@ -3,12 +3,15 @@
 import base64
 import hashlib
 import itertools
+import json
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -212,6 +215,53 @@ def test_names_around_an_article_do_not_drop_it(spark):
     assert {r.page_id: r.text for r in main_text.extract(rows).collect()} == dict.fromkeys(range(len(pages)), "one two")
 
 
+def test_captions_buttons_and_named_headings_of_an_article_stay(spark):
+    page = "<article><h2 class=banner>one</h2><figure><figcaption>two</figcaption></figure><button>three</button><div class=banner>advert</div></article>"
+    rows = spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")
+    assert main_text.extract(rows).first().text == "one two three"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<! ", '<a "', "<a '\"", "<div>", "</p>", "<div class=ad>x", "<script "])
+def test_broken_tags_are_read_once(piece):
+    start = time.process_time()
+    main_text.tokens("<div>" * 20_000 + piece * 100_000)
+    assert time.process_time() - start < 10  # well below what trying every tag to the page's end takes
+
+
+def test_wrappers_fill_slots_as_their_pattern_does():
+    random.seed(1)
+    letters = {"#": "s", "#main": "m", "p": "p", "/p": "q"}
+
+    def tree(depth=0):
+        return [random.choice([*letters]) if depth > 2 or random.random() < 0.5 else (random.choice("?+"), tuple(tree(depth + 1))) for _ in range(random.randrange(1, 4))]
+
+    def page(items):
+        return [name for x in items for _ in range(1 if isinstance(x, str) else random.randrange(x[0] == "+", 3 - (x[0] == "?"))) for name in ([x] if isinstance(x, str) else page(x[1]))]
+
+    def pattern(items):
+        return "".join((f"({letters[x]})" if x == "#" else letters[x]) if isinstance(x, str) else f"(?:{pattern(x[1])}){x[0]}" for x in items)
+
+    matched = 0
+    for _ in range(500):
+        wrapper = tree()
+        names = page(wrapper)
+        if names and random.random() < 0.3:
+            names[random.randrange(len(names))] = "p"
+        match = regex.fullmatch(pattern(wrapper), "".join(letters[n] for n in names))
+        slots = [i for i, name in enumerate(main_text.compile_wrapper(json.dumps(wrapper))[0]) if name == "#"]
+        want = {i: slots[g] for g in range(len(slots)) for i in match.starts(g + 1)} if match else {}
+        assert main_text.filled_slots(json.dumps(wrapper), names) == want
+        matched += bool(want)
+    assert matched > 100
+
+
+def test_cuts_take_split_characters_whole(spark):
+    passage = "".join(random.Random(3).choices("àáâãäåæçèéêëìíîï", k=80))
+    texts = ["\ufffd à" + passage + "é", "\ufffdĠ" + passage + "è\ufffd"]  # the last byte of à and Ġ is the same, and the first of é and è
+    rows = {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(documents(spark, texts), whole_characters=True).collect()}
+    assert rows == {0: texts[0], 1: "\ufffd\ufffd"}
+
+
 def test_short_items_are_found_next_to_long_ones(spark):
     rng = random.Random(10)
     words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(900)]
