@@ -622,6 +622,13 @@ def stream_daily_course_attendance(spark, source_dir):
     return sj.stream_daily_course_attendance(spark, source_dir, _stream_dir(spark, source_dir, "daily_course_attendance"))
 
 
+def stream_absence_alerts(spark, source_dir):
+    """Students who miss several sessions of a course in a row, as attendance streams in."""
+    from academart.streaming import jobs as sj
+
+    return sj.stream_absence_alerts(spark, source_dir, _stream_dir(spark, source_dir, "absence_alerts"))
+
+
 def stream_exam_score_avg(spark, source_dir):
     from academart.streaming import jobs as sj
 

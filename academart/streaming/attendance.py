@@ -19,7 +19,7 @@ batch's folder, re-running a batch gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from academart.functions import null_tokens, parse_date, recode, strip
@@ -135,3 +135,33 @@ class DailyCourseAttendance:
 
     def counts(self) -> DataFrame:
         return self.table.current()
+
+
+class AbsenceAlerts:
+    """Runs of missed dates per (StudentID, CourseID), kept up to date.
+
+    A pair's dates are stored in one row, so a batch joins them with its own
+    pairs only, and a late record can lengthen, join, split or withdraw alerts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, min_missed: int = 3):
+        self.min_missed = min_missed
+        alert = "first_missed: date, last_missed: date, missed_days: bigint"
+        schema = f"StudentID string, CourseID string, days array<struct<Date: date, attended: int>>, alerts array<struct<{alert}>>"
+        self.table = KeyedTable(spark, path, ["StudentID", "CourseID"], schema)
+
+    def update(self, survivors: DataFrame, batch_id: int) -> None:
+        pair = self.table.keys
+        new = survivors.select(*pair, "Date", _attended().alias("attended")).na.drop()
+        old = self.table.current(before=batch_id).join(new.select(*pair).distinct(), pair, "left_semi").select(*pair, F.inline("days"))
+        days = new.unionByName(old).groupBy(*pair, "Date").agg(F.max("attended").alias("attended"))
+        # Missed dates with equally many attended ones before them are neighbours.
+        days = days.withColumn("run", F.sum("attended").over(Window.partitionBy(*pair).orderBy("Date")))
+        missed = F.when(F.col("attended") == 0, F.col("Date"))
+        alert = F.struct(F.min(missed).alias("first_missed"), F.max(missed).alias("last_missed"), F.count(missed).alias("missed_days"))
+        runs = days.groupBy(*pair, "run").agg(F.collect_list(F.struct("Date", "attended")).alias("days"), alert.alias("alert"))
+        alerts = F.collect_list(F.when(F.col("alert.missed_days") >= self.min_missed, F.col("alert")))
+        self.table.put(runs.groupBy(*pair).agg(F.flatten(F.collect_list("days")).alias("days"), alerts.alias("alerts")), batch_id)
+
+    def alerts(self) -> DataFrame:
+        return self.table.current().select("StudentID", "CourseID", F.inline("alerts"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from academart.plans.cleaning import clean_table
-from academart.streaming.attendance import AttendanceLog, AttendanceRates, DailyCourseAttendance
+from academart.streaming.attendance import AbsenceAlerts, AttendanceLog, AttendanceRates, DailyCourseAttendance
 from academart.streaming.sources import raw_stream
 from academart.streaming.tables import KeyedTable
 
@@ -62,6 +62,14 @@ def stream_daily_course_attendance(spark, source_dir, out_dir, files_per_batch=N
     return daily.counts()
 
 
+def stream_absence_alerts(spark, source_dir, out_dir, files_per_batch=None, min_missed: int = 3) -> DataFrame:
+    """Runs of at least ``min_missed`` missed dates per student and course; every batch updates them."""
+    log, alerts = AttendanceLog(spark, f"{out_dir}/clean"), AbsenceAlerts(spark, f"{out_dir}/alerts", min_missed)
+    stream = raw_stream(spark, source_dir, "attendance_records", files_per_batch)
+    _run(stream, out_dir, lambda batch, batch_id: alerts.update(log.merge(batch, batch_id), batch_id))
+    return alerts.alerts()
+
+
 def _keyed_aggregate(spark, stream: DataFrame, out_dir: str, keys: list[str], schema: str) -> KeyedTable:
     """Run a streaming aggregation in update mode into a keyed table."""
     table = KeyedTable(spark, f"{out_dir}/table", keys, schema)

@@ -2,12 +2,14 @@
 
 import os
 from collections import Counter
+from datetime import date
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from academart import jobs
 from academart.streaming import jobs as sj
+from academart.streaming.attendance import AbsenceAlerts
 
 
 def split_table(data_root, scratch, table, files, upto=None):
@@ -79,3 +81,50 @@ def test_exam_and_rating_streams(spark, data_root, scratch):
     src = split_table(data_root, scratch, "feedback_responses", 3)
     rating = sj.stream_course_rating(spark, src, os.path.join(scratch, "f"), files_per_batch=1)
     assert rows(rating) == rows(jobs.course_feedback_summary(spark, base).select("CourseID", "responses", "mean_rating"))
+
+
+def missed_runs(spark, source, least):
+    """Alerts from the cleaned table, date by date."""
+    days = {}
+    for r in jobs.clean_attendance_records(spark, source).collect():
+        if r["StudentID"] and r["CourseID"] and r["Date"]:
+            seen = days.setdefault((r["StudentID"], r["CourseID"]), {})
+            seen[r["Date"]] = seen.get(r["Date"], False) or r["Status"] in ("PRESENT", "LATE")
+    found = Counter()
+    for pair, seen in days.items():
+        run = []
+        for day in [*sorted(seen), None]:
+            if day and not seen[day]:
+                run.append(day)
+                continue
+            if len(run) >= least:
+                found[(*pair, run[0], run[-1], len(run))] += 1
+            run = []
+    return found
+
+
+def test_absence_alerts_after_a_restart(spark, data_root, scratch):
+    src = split_table(data_root, scratch, "attendance_records", 4, upto=2)
+    out = os.path.join(scratch, "alerts")
+    early = rows(sj.stream_absence_alerts(spark, src, out, files_per_batch=1, min_missed=2))
+    assert early == missed_runs(spark, src, 2)
+    split_table(data_root, scratch, "attendance_records", 4)
+    final = rows(sj.stream_absence_alerts(spark, src, out, files_per_batch=1, min_missed=2))
+    assert final == missed_runs(spark, os.path.join(data_root, "sf0.001"), 2)
+
+
+def test_late_records_lengthen_join_and_withdraw_alerts(spark, scratch):
+    def batch(*seen):
+        return spark.createDataFrame([("s", "c", date(2024, 5, day), status) for day, status in seen], "StudentID string, CourseID string, Date date, Status string")
+
+    def lengths():
+        return sorted((r["first_missed"].day, r["last_missed"].day, r["missed_days"]) for r in alerts.alerts().collect())
+
+    alerts = AbsenceAlerts(spark, os.path.join(scratch, "late"))
+    alerts.update(batch((1, "ABSENT"), (3, None), (5, "ABSENT"), (8, "LATE"), (9, "ABSENT"), (11, "ABSENT")), 0)
+    assert lengths() == [(1, 5, 3)]
+    for _ in range(2):  # a batch that runs again changes nothing
+        alerts.update(batch((10, "ABSENT"), (6, "ABSENT")), 1)
+        assert lengths() == [(1, 6, 4), (9, 11, 3)]
+    alerts.update(batch((3, "PRESENT"), (10, "PRESENT")), 2)
+    assert lengths() == []
