@@ -36,10 +36,10 @@ from pyspark.sql import functions as F
 from academart.llm.common import SpanHash, cut_lineage, mixed, per_batch, row_blocks, ship_by_value, text_bytes
 
 ANCHOR_BYTES = 32
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _PLACE = np.uint64((1 << 22) - 1)
 #: Bytes of segments that are put in suffix order at once; one anchor's segments always stay together.
-SUFFIX_BYTES = 1 << 21
+SUFFIX_BYTES = 1 << 20
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
