@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from academart.plans import dependencies
 from academart.plans.dependencies import column_dependencies
 from academart.plans.exams import double_bookings, exam_plan
 from academart.plans.scores import adjusted_course_scores
@@ -118,5 +119,16 @@ def test_dependencies_equal_a_search_through_all_sets(spark, max_percent):
     assert got
 
 
+@pytest.mark.parametrize("large", [1, 1000])
+def test_dependencies_of_long_texts_are_stored_as_digests(spark, monkeypatch, large):
+    random.seed(3)
+    stored = []
+    monkeypatch.setattr(dependencies, "materialize", lambda df: stored.append(df) or df)
+    rows = [(f"s{i % 40}", None if i % 40 == 7 else "x" * 3000 + str(i % 40 // 2), random.randrange(4)) for i in range(300)]
+    got = column_dependencies(spark.createDataFrame(rows, "Student string, Comments string, Rating int"), 1, large)
+    assert sorted(got) == plain_dependencies(["Student", "Comments", "Rating"], rows, 1)
+    assert stored[0].selectExpr("max(octet_length(Comments))").first()[0] == 16
+
+
 def test_a_table_without_rows_has_no_dependencies(spark):
     assert column_dependencies(spark.createDataFrame([], "a string, b int")) == []
