@@ -8,10 +8,13 @@ graph's depth or diameter, not by its size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from academart.session import ensure_checkpoint_dir
+from academart.operators.numbering import with_sequence_id
+from academart.session import ensure_checkpoint_dir, materialize
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -20,32 +23,59 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Start nodes that share one row while paths are followed, a bit each.
+_BLOCK = 64
+
+
+def _first_reached(edges: DataFrame) -> DataFrame:
+    """From numbered edges (src, dst): (node, block, starts, depth), where paths of ``depth`` edges first reach ``node``.
+
+    Breadth-first from all nodes at once.  ``starts`` has a bit for each start
+    node of the block, so a round handles up to 64 pairs as one row.
+    """
+    edges = edges.select(F.col("src").alias("from"), F.col("dst").alias("to"))
+    bit = F.expr(f"shiftleft(1L, cast(`from` % {_BLOCK} as int))")
+    fresh = edges.select(F.col("to").alias("node"), F.floor(F.col("from") / _BLOCK).alias("block"), bit.alias("bits")).groupBy("node", "block").agg(F.bit_or("bits").alias("new"))
+    state = materialize(fresh.withColumn("seen", F.col("new")))
+    rounds: list[DataFrame] = []
+    while True:
+        front = state.filter("new != 0")
+        if front.isEmpty():
+            break
+        rounds.append(front.select("node", "block", F.col("new").alias("starts"), F.lit(len(rounds) + 1).alias("depth")))
+        step = front.join(edges, F.col("node") == F.col("from")).select(F.col("to").alias("node"), "block", F.col("new").alias("next"), F.lit(0).cast("long").alias("seen"))
+        merged = step.unionByName(state.select("node", "block", F.lit(0).cast("long").alias("next"), "seen"))
+        merged = merged.groupBy("node", "block").agg(F.bit_or("next").alias("next"), F.bit_or("seen").alias("seen"))
+        state = materialize(merged.select("node", "block", F.expr("next & ~seen").alias("new"), F.expr("next | seen").alias("seen")))
+    return reduce(DataFrame.unionAll, rounds) if rounds else state.select("node", "block", F.col("new").alias("starts"), F.lit(0).alias("depth"))
+
+
+def _numbered(edges: DataFrame, src: str, dst: str) -> tuple[DataFrame, DataFrame]:
+    """The nodes as (number, node), and the distinct edges between their numbers."""
+    e = _materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+    nodes = materialize(with_sequence_id(e.select(F.col("a").alias("node")).union(e.select("b")).distinct(), [F.col("node")], "number"))
+    starts, ends = nodes.toDF("src", "a"), nodes.toDF("dst", "b")
+    return nodes, materialize(e.join(starts, "a").join(ends, "b").select("src", "dst"))
+
+
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """All pairs (src, dst) joined by a path of one or more edges, with the fewest edges.
 
-    Breadth-first and semi-naive: each round extends only the pairs found in
-    the previous round by one edge, and keeps those not seen before, so the
-    first time a pair appears its depth is minimal.  A node on a cycle is
-    reachable from itself.  Output columns: src, dst, depth.
+    A node on a cycle is reachable from itself.  Output columns: src, dst, depth.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct()
-    e = _materialize(e)
-    reach = _materialize(e.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("depth")))
-    frontier = reach
-    depth = 1
-    while True:
-        depth += 1
-        step = (
-            frontier.join(e, frontier["dst"] == e["a"])
-            .select(frontier["src"], e["b"].alias("dst"))
-            .distinct()
-        )
-        new = step.join(reach, ["src", "dst"], "left_anti").withColumn("depth", F.lit(depth))
-        new = _materialize(new)
-        if new.isEmpty():
-            return reach
-        reach = _materialize(reach.unionByName(new))
-        frontier = new
+    nodes, numbered = _numbered(edges, src, dst)
+    bits = F.filter(F.sequence(F.lit(0), F.lit(_BLOCK - 1)), lambda i: F.getbit("starts", i) == 1)
+    # Names join before the blocks are taken apart, so the join moves few rows.
+    reached = _first_reached(numbered).join(nodes.toDF("node", "dst"), "node")
+    pairs = reached.select("block", F.explode(bits).alias("bit"), "dst", "depth").withColumn("number", F.col("block") * _BLOCK + F.col("bit"))
+    return pairs.join(nodes.toDF("number", "src"), "number").select("src", "dst", "depth")
+
+
+def shortest_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Nodes that reach themselves, with the fewest edges of such a path.  Output columns: node, length."""
+    nodes, numbered = _numbered(edges, src, dst)
+    own = (F.col("block") == F.floor(F.col("number") / _BLOCK)) & (F.getbit("starts", F.col("number") % _BLOCK) == 1)
+    return _first_reached(numbered).withColumnRenamed("node", "number").filter(own).join(nodes, "number").select("node", F.col("depth").alias("length"))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

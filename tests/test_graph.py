@@ -2,6 +2,7 @@
 
 from collections import deque
 
+from academart.operators.graph import _first_reached, shortest_cycles, transitive_closure
 from academart.plans import prerequisites as prq
 
 # Made-up edges: a chain, a 2-cycle, a 3-cycle, a node leading into a cycle and a separate pair.
@@ -64,3 +65,18 @@ def test_long_chain_components(spark):
     chain = [(f"N{i:03d}", f"N{i + 1:03d}") for i in range(60)]
     comp = {r["CourseID"]: r["component"] for r in prq.prerequisite_components(edges_df(spark, chain)).collect()}
     assert set(comp.values()) == {"N000"} and len(comp) == 61
+
+
+def test_closure_follows_many_start_nodes_as_one_row(spark):
+    # Made-up courses: 150 form a ring, and each also requires the one seven further on.
+    ring = [(f"N{i:03d}", f"N{(i + step) % 150:03d}") for i in range(150) for step in (1, 7)]
+    adj = adjacency(ring)
+    got = {(r["src"], r["dst"]): r["depth"] for r in transitive_closure(edges_df(spark, ring)).collect()}
+    assert got == {(s, d): k for s in adj for d, k in bfs(s, adj).items()}
+    assert {r["length"] for r in shortest_cycles(edges_df(spark, ring)).collect()} == {got["N000", "N000"]}
+    numbered = spark.createDataFrame([(int(a[1:]), int(b[1:])) for a, b in ring], "src long, dst long")
+    assert 3 * _first_reached(numbered).count() < len(got)
+
+
+def test_nothing_is_reached_without_edges(spark):
+    assert transitive_closure(spark.createDataFrame([], "src string, dst string")).collect() == []
