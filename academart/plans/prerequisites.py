@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from academart.operators.graph import connected_components, peel, transitive_closure
+from academart.operators.graph import connected_components, peel, shortest_cycles, transitive_closure
 
 
 def prerequisite_edges(prereqs: DataFrame) -> DataFrame:
@@ -34,10 +34,7 @@ def prerequisite_cycles(edges: DataFrame) -> DataFrame:
     """
     _, reaching = peel(edges)
     _, core = peel(reaching, "dst", "src")
-    closure = prerequisite_closure(core.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return closure.filter(F.col("CourseID") == F.col("AncestorCourseID")).select(
-        "CourseID", F.col("min_depth").alias("cycle_length")
-    )
+    return shortest_cycles(core, "dst", "src").toDF("CourseID", "cycle_length")
 
 
 def course_prerequisite_depth(edges: DataFrame) -> DataFrame:
