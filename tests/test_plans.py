@@ -47,3 +47,10 @@ def test_fact_rows_never_pass_through_one_partition(spark, data_root):
                 ancestors.append(prev)
                 depth = d
         assert any("BroadcastExchange" in a for a in ancestors), line
+
+
+def test_attendance_is_dealt_out_before_it_is_sorted(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    text = plan(clean_table("attendance_records", read_raw_table(spark, folder, "attendance_records")))
+    above, below = text.split("Exchange hashpartitioning")
+    assert "Sort [" in above and "Sort [" not in below
