@@ -100,6 +100,17 @@ def test_long_tables_go_on_in_numbered_sheets(spark, scratch):
     assert [tuple(r) for r in tables["courses"].orderBy("_ord").select("CourseID", "Title").collect()] == [("C1", "one"), ("C2", None), ("C3", None), ("C4", "four")]
 
 
+def test_many_workbooks_are_read_in_one_scan(spark, scratch):
+    paths = [f"{scratch}/{i}.xlsx" for i in range(3)]
+    for i, path in enumerate(paths):
+        with open(path, "wb") as f:
+            f.write(write_xlsx({"Grades": [["GradeID"], [f"G{i}"]]}))
+    cells = read_workbooks(spark, [*paths, paths[0]])
+    assert cells._jdf.queryExecution().executedPlan().toString().count("FileScan binaryFile") == 1
+    assert {(r["source"], r["cells"][0]) for r in cells.collect() if r["row"] == 2} == {(3, "G0"), (1, "G1"), (2, "G2")}
+    assert [r["GradeID"] for r in split_sheets(cells, {"grades": RAW["grades"]})["grades"].collect()] == ["G0"]
+
+
 def test_dates_are_counted_from_the_year_the_workbook_names():
     sheets = {"Exams": [["Date"], [("date", 0)], [("date", 43465.5)]]}
     assert [r[3][0] for r in decode_workbook(write_xlsx(sheets, since_1904=True))][1:] == ["1904-01-01", "2023-01-01 12:00:00"]
