@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from academart import jobs
+from academart.operators import dedup
 from academart.plans import star
 from academart.plans.cleaning import clean_table
 from academart.sources.raw import read_raw_table
@@ -54,3 +57,11 @@ def test_attendance_is_dealt_out_before_it_is_sorted(spark, data_root):
     text = plan(clean_table("attendance_records", read_raw_table(spark, folder, "attendance_records")))
     above, below = text.split("Exchange hashpartitioning")
     assert "Sort [" in above and "Sort [" not in below
+
+
+def test_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "PARTITION_ROWS", 10)
+    rows = spark.range(300).select((F.col("id") % 100).alias("key"), F.col("id").alias("_ord"))
+    firsts = dedup.keep_first(rows, ["key"])
+    assert firsts.rdd.getNumPartitions() == 30
+    assert sorted(r["_ord"] for r in firsts.collect()) == list(range(100))
