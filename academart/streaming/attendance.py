@@ -50,12 +50,12 @@ class AttendanceLog:
         df = raw.filter(F.col("Status").isNotNull()).withColumns(
             {"Date": parse_date("Date"), "Status": recode(F.upper(strip("Status")), STATUS_CODES)}
         )
-        firsts = keep_first(df, ["StudentID", "CourseID", "Date"])
         # Only stored rows dated inside this batch's date range (or undated) can
         # match.  The bounds are literals, so the filter reaches the Parquet scan
         # and skips files of earlier batches whose dates lie outside the range.
         # (Taken before de-duplication, which removes no dates, to skip the window.)
-        lo, hi = df.agg(F.min("Date"), F.max("Date")).first()
+        lo, hi, rows = df.agg(F.min("Date"), F.max("Date"), F.count("*")).first()
+        firsts = keep_first(df, ["StudentID", "CourseID", "Date"], rows=rows)
         stored = self.table.read(before=batch_id)
         in_range = F.col("Date").isNull()
         if lo is not None:
@@ -121,7 +121,7 @@ class DailyCourseAttendance:
 
     def update(self, survivors: DataFrame, batch_id: int) -> None:
         prev = self.progress.read(before=batch_id).select(F.max("max_date")).scalar()
-        ranked = exclusive_prefix_max(survivors, ORDER, "Date", "__earlier")
+        ranked = exclusive_prefix_max(survivors, ORDER, "Date", "__earlier", rows=survivors.count())
         latest = F.greatest(F.col("__earlier"), prev)
         tagged = ranked.withColumn("__late", F.coalesce(F.col("Date") < F.date_sub(latest, LATE_AFTER_DAYS), F.lit(False)))
         tagged = materialize(tagged)

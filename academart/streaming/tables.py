@@ -46,6 +46,8 @@ class KeyedTable(BatchTable):
     def current(self, before: int | None = None) -> DataFrame:
         rows = self.read(before)
         w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
+        # Dealt out before they are sorted, so that no task sorts all it reads.
+        rows = rows.repartition(*self.keys)
         return rows.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn", BATCH)
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
