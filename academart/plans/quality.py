@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -109,27 +109,27 @@ KEY_SETS = {
 def orphan_reference_report(clean: Mapping[str, DataFrame]) -> DataFrame:
     """Per reference column: rows and distinct values matching no key.
 
-    All references are counted by (table, column, value) first, so that a
-    frequent value is one row, and then checked with a single anti-join
-    against the union of the four key sets.
+    Each table is read once for all its references.  They are counted by
+    (reference, value) first, so that a frequent value is one row, and then
+    checked with a single anti-join against the union of the four key sets.
+    Until the end a reference is its number in ``REFERENCES``, as its names
+    would be most of each row that is moved.
     """
     spark: SparkSession = next(iter(clean.values())).sparkSession
-    refs = _union(
-        [
-            clean[t].select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("kind"), F.col(c).alias("value"))
-            for t, c, k in REFERENCES
-        ]
-    ).filter(F.col("value").isNotNull())
-    refs = refs.groupBy("table_name", "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
+    kinds = list(KEY_SETS)
+    cells: dict[str, list[Column]] = {}
+    for i, (table, column, kind) in enumerate(REFERENCES):
+        cell = F.struct(F.lit(i).alias("reference"), F.lit(kinds.index(kind)).alias("kind"), F.col(column).alias("value"))
+        cells.setdefault(table, []).append(cell)
+    refs = _union([clean[t].select(F.inline(F.array(*of_table))) for t, of_table in cells.items()]).filter(F.col("value").isNotNull())
+    refs = refs.groupBy("reference", "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
     keys = _union(
-        [clean[t].select(F.lit(k).alias("kind"), F.col(c).alias("value")).distinct() for k, (t, c) in KEY_SETS.items()]
+        [clean[t].select(F.lit(kinds.index(k)).alias("kind"), F.col(c).alias("value")).distinct() for k, (t, c) in KEY_SETS.items()]
     ).filter(F.col("value").isNotNull())
     orphans = refs.join(keys, ["kind", "value"], "left_anti")
-    counts = orphans.groupBy("table_name", "column_name").agg(
-        F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")
-    )
-    names = spark.createDataFrame([(t, c) for t, c, _ in REFERENCES], "table_name string, column_name string")
-    out = names.join(counts, ["table_name", "column_name"], "left")
+    counts = orphans.groupBy("reference").agg(F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values"))
+    names = spark.createDataFrame([(i, t, c) for i, (t, c, _) in enumerate(REFERENCES)], "reference int, table_name string, column_name string")
+    out = names.join(counts, "reference", "left")
     return out.select(
         "table_name", "column_name",
         F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows"),

@@ -65,3 +65,8 @@ def test_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
     firsts = dedup.keep_first(rows, ["key"])
     assert firsts.rdd.getNumPartitions() == 30
     assert sorted(r["_ord"] for r in firsts.collect()) == list(range(100))
+
+
+def test_references_of_a_table_are_counted_in_one_scan(spark, data_root):
+    scans = [line for line in plan(jobs.orphan_reference_report(spark, os.path.join(data_root, "sf0.001"))).split("\n") if "FileScan" in line]
+    assert sum("CourseID#" in line and "Date#" in line and ",Status#" in line for line in scans) == 1
