@@ -1,16 +1,22 @@
 """Round trips and tolerant loading for the CSV, workbook and warehouse edges."""
 
 import datetime as dt
+import io
 import os
+import subprocess
+import sys
+import zipfile
 from xml.etree import ElementTree
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from academart import jobs
 from academart.schemas import CLEAN, RAW, STAR
 from academart.sources import csv as csvio
+from academart.sources import workbook as workbooks_source
 from academart.sources.raw import read_raw_table
 from academart.sources.warehouse import CatalogTarget, publish
 from academart.sources.workbook import cell_text, decode_workbook, extract, read_workbooks, split_sheets
@@ -132,6 +138,34 @@ def test_workbooks_and_csv_become_a_source_folder(spark, scratch):
         assert [list(r) for r in rows] == raw[1:]
 
 
+def test_plain_and_other_rows_of_a_sheet_read_alike():
+    def workbook(rows: str) -> bytes:
+        with zipfile.ZipFile(io.BytesIO(write_xlsx({"s": []}))) as old:
+            parts = {name: old.read(name) for name in old.namelist()}
+        head = '<?xml version="1.0" encoding="UTF-8"?>\r\n<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+        with zipfile.ZipFile(buf := io.BytesIO(), "w") as new:
+            for name, data in (parts | {"xl/worksheets/sheet1.xml": f"{head}<sheetData>{rows}</sheetData></worksheet>"}).items():
+                new.writestr(name, data)
+        return buf.getvalue()
+
+    plain = (
+        '<row r="1" spans="1:3"><c r="A1" t="inlineStr"><is><t>a &amp; b&#13;_x0041_</t></is></c><c r="C1"><v>3.0</v></c></row><row r="2"/>'
+        '<row r="4"><c r="A4" t="b"><v>1</v></c><c r="B4" s="1"/><c r="C4" s="1"><v>44927</v></c></row>'
+    ) + '<row r="5"><c r="A5" t="str"><v>x</v></c></row>' * 9000
+    expected = [(1, ["a & b\rA", None, "3"]), (4, ["TRUE", None, "2023-01-01"]), *[(5, ["x"])] * 9000]
+    assert [row[2:] for row in decode_workbook(workbook(plain))] == expected
+    # A formula or a comment is left to the XML parser, with all that follows.
+    last = '<row r="6"><!-- </row> --><c r="A6"><f>1+1</f><v>2</v></c></row><row><c><v>7</v></c></row>'
+    assert [row[2:] for row in decode_workbook(workbook(plain + last))] == [*expected, (6, ["2"]), (9004 + 1, ["7"])]
+
+
+def test_workbook_decoder_needs_no_installed_package_on_executors():
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    # -I keeps the tested package off the path.
+    done = subprocess.run([sys.executable, "-I", "-c", load], input=cloudpickle.dumps(workbooks_source._decode_batches), capture_output=True, cwd="/")
+    assert done.returncode == 0, done.stderr.decode()
+
+
 def test_cell_text_without_phonetic_hints():
     # A made-up cell with two formatted runs, a phonetic hint and two escapes.
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
