@@ -59,6 +59,17 @@ def test_tolerant_load_keeps_rejected_lines_as_they_stand(spark, scratch):
     assert sorted(map(tuple, rejected.collect())) == sorted(zip([*bad, "name,value"], reasons, strict=True))
 
 
+def test_tolerant_load_is_compiled(spark, scratch, monkeypatch):
+    """The JVM interprets methods of more than 8000 bytes, which takes several times as long."""
+    seen = []
+    monkeypatch.setattr(csvio, "materialize", lambda df: seen.append(df) or df)
+    spark.range(1).write.csv(f"{scratch}/lines", header=True)
+    csvio.tolerant_load(spark, f"{scratch}/lines", STAR["fact_academic_engagement"])
+    stages = seen[0]._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_workbook_decoder(spark, scratch):
     book = write_xlsx({
         " Exam Results": [["StudentID", "Score", "Date"], [" S0001", 71, ("date", 44927)], ["S0002", None, "TBD"]],
