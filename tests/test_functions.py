@@ -82,3 +82,9 @@ def test_clamp_flag_label(spark):
     assert one(spark, None, lambda c: flag(c > 1), "int") == 0
     assert one(spark, None, label_missing, "double") == "Data Unrecorded"
     assert float(one(spark, 0.75, label_missing, "double")) == 0.75
+
+
+def test_iso_dates_are_read_without_a_format(spark):
+    """Reading by format costs several times as much, and most dates are ISO dates."""
+    dates = spark.createDataFrame([("2023-03-15",)], "v string").select(parse_date("v"), parse_date_dayfirst("v"))
+    assert "yyyy-MM-dd" not in dates._jdf.queryExecution().optimizedPlan().toString()
