@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from academart.functions import null_tokens, parse_date, recode, strip
 from academart.operators import keep_first
+from academart.operators.dedup import more_partitions
 from academart.operators.numbering import exclusive_prefix_max
 from academart.plans.cleaning import STATUS_CODES
 from academart.plans.star import ATTENDED
@@ -154,7 +155,10 @@ class AbsenceAlerts:
         pair = self.table.keys
         new = survivors.select(*pair, "Date", _attended().alias("attended")).na.drop()
         old = self.table.current(before=batch_id).join(new.select(*pair).distinct(), pair, "left_semi").select(*pair, F.inline("days"))
-        days = new.unionByName(old).groupBy(*pair, "Date").agg(F.max("attended").alias("attended"))
+        days = new.unionByName(old)
+        # Dealt out by pair once for all steps, to so many tasks that none gets more of a larger batch.
+        days = days.repartition(*more_partitions(days.sparkSession, days.count()), *pair)
+        days = days.groupBy(*pair, "Date").agg(F.max("attended").alias("attended"))
         # Missed dates with equally many attended ones before them are neighbours.
         days = days.withColumn("run", F.sum("attended").over(Window.partitionBy(*pair).orderBy("Date")))
         missed = F.when(F.col("attended") == 0, F.col("Date"))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from academart import jobs
+from academart.operators import dedup
 from academart.streaming import jobs as sj
 from academart.streaming.attendance import AbsenceAlerts
 
@@ -128,3 +129,12 @@ def test_late_records_lengthen_join_and_withdraw_alerts(spark, scratch):
         assert lengths() == [(1, 6, 4), (9, 11, 3)]
     alerts.update(batch((3, "PRESENT"), (10, "PRESENT")), 2)
     assert lengths() == []
+
+
+def test_alerts_of_a_large_batch_are_found_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(dedup, "PARTITION_ROWS", 10)
+    alerts, tasks = AbsenceAlerts(spark, os.path.join(scratch, "large")), []
+    monkeypatch.setattr(alerts.table, "put", lambda rows, batch_id: tasks.append(rows.rdd.getNumPartitions()))
+    batch = spark.range(300).select(F.col("id").cast("string").alias("StudentID"), F.lit("c").alias("CourseID"), F.lit(date(2024, 5, 1)).alias("Date"), F.lit("ABSENT").alias("Status"))
+    alerts.update(batch, 0)
+    assert tasks == [30]
