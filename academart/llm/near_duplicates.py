@@ -161,23 +161,25 @@ def _measure(width: int):
     return run
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the count blobs of each part."""
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the count blobs of each part; a byte per counter is returned, its binary logarithm, and the part's total."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, blob in zip(*(x.to_pylist() for x in batch.columns), strict=True):
             sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(blob), np.int64)
     for part, counts in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["part", "counts"])
+        logs = np.log2(counts + 1).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([logs.tobytes()], pa.binary()), pa.array([int(counts.sum())])], names=["part", "logs", "total"])
 
 
 def frequency_classes(measured: DataFrame) -> tuple[np.ndarray, int]:
     """For each slot the binary logarithm of its count, and the class from which shingles are frequent."""
-    blobs = measured.filter("part is not null").select("part", "counts").repartition("part").mapInArrow(_add_counts, "part int, counts binary")
-    counts = np.zeros((PARTS, SLOTS // PARTS), np.int64)
-    for part, blob in blobs.collect():
-        counts[part] = np.frombuffer(blob, np.int64)
-    return np.log2(counts.ravel() + 1).astype(np.uint8), int(np.log2(64 + 8 * counts.mean()))
+    parts = measured.filter("part is not null").select("part", "counts").repartition("part").mapInArrow(_sum_counts, "part int, logs binary, total long")
+    classes, shingles_in_all = np.zeros((PARTS, SLOTS // PARTS), np.uint8), 0
+    for part, logs, total in parts.collect():
+        classes[part] = np.frombuffer(logs, np.uint8)
+        shingles_in_all += total
+    return classes.ravel(), int(np.log2(64 + 8 * shingles_in_all / SLOTS))
 
 
 def _level(sizes: np.ndarray) -> np.ndarray:

@@ -69,13 +69,14 @@ def select_terms(rows: np.ndarray, ids: np.ndarray, labels: np.ndarray, most: in
     """
     span = 1 << TERM_BITS
     n, positives = len(labels), labels.sum()
-    present = np.bincount(ids, minlength=span).astype(float)
-    toxic = np.bincount(ids, labels[rows], minlength=span)
+    present = np.bincount(ids, minlength=span)
+    terms = np.flatnonzero(present >= least_rows)
+    present = present[terms].astype(float)
+    toxic = np.bincount(ids[(labels == 1)[rows]], minlength=span)[terms]
     expected = present * positives / n
     chi = (toxic - expected) ** 2 / np.maximum(expected * (1 - positives / n) * (1 - present / n), 1e-9)
-    chi[present < least_rows] = 0
     best = np.argsort(-chi, kind="stable")[:most]
-    return np.sort(best[chi[best] > LEAST_CHI])
+    return terms[np.sort(best[chi[best] > LEAST_CHI])]
 
 
 def train(
@@ -124,9 +125,9 @@ def _known(terms: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> tuple[np.nda
     """Distinct (row, slot in ``terms``) pairs, without ids that have no parameters."""
     table = np.full(1 << TERM_BITS, -1, np.int32)
     table[terms] = np.arange(len(terms))
-    slots = table[ids].astype(np.int64)
+    slots = table[ids]
     kept = slots >= 0
-    return distinct_pairs(rows[kept], slots[kept], max(1, len(terms)))
+    return distinct_pairs(rows[kept].astype(np.int64), slots[kept].astype(np.int64), max(1, len(terms)))
 
 
 def fit(examples: DataFrame, text_col: str = "text", label_col: str = "label", **settings) -> FactorizationMachine:
@@ -147,9 +148,10 @@ def fit(examples: DataFrame, text_col: str = "text", label_col: str = "label", *
     labelled = examples.filter(F.col(label_col).isin(0, 1)).select(text_col, F.col(label_col).cast("int").alias("label"))
     found = labelled.mapInArrow(per_batch(work), "label int, terms array<int>").toArrow().combine_chunks()
     labels = found["label"].to_numpy().astype(float)
-    sizes = found["terms"].combine_chunks().value_lengths().to_numpy() if len(labels) else np.zeros(0, np.int64)
-    ids = found["terms"].combine_chunks().flatten().to_numpy().astype(np.int64) if len(labels) else np.zeros(0, np.int64)
-    return train(np.repeat(np.arange(len(labels)), sizes), ids, labels, **settings)
+    terms = found["terms"].combine_chunks() if len(labels) else pa.array([], pa.list_(pa.int32()))
+    # There are millions of pairs, so they stay in 32 bits.
+    rows = np.repeat(np.arange(len(labels), dtype=np.int32), terms.value_lengths().to_numpy())
+    return train(rows, terms.flatten().to_numpy(), labels, **settings)
 
 
 def _text_scores(model: FactorizationMachine, texts: pa.Array) -> np.ndarray:

@@ -87,7 +87,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     und = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     und = _materialize(und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    labels = _materialize(und.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
+    lowest = F.when(F.col("u").isNotNull(), F.least("u", "v"))
+    labels = _materialize(und.groupBy(F.col("u").alias("node")).agg(F.min(lowest).alias("label")))
     while True:
         proposed = (
             und.join(labels, und["v"] == labels["node"])
@@ -96,17 +97,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .agg(F.min("cand").alias("cand"))
         )
         step = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
+            "node", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
         )
         hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
             F.col("s.node").alias("node"),
+            F.col("s.old").alias("old"),
             F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
         )
         hop = _materialize(hop)
-        changed = hop.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return hop.withColumnRenamed("label", "component")
-        labels = hop
+        labels = hop.select("node", "label")
+        if hop.filter("label != old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def peel(edges: DataFrame, src: str = "src", dst: str = "dst") -> tuple[DataFrame, DataFrame]:

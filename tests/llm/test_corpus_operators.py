@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -147,6 +148,33 @@ def test_toxic_words_are_learned_and_clean_texts_left(spark):
     assert 0 < toxicity.fit(examples.filter("label = 0")).scores(np.zeros(0, int), np.zeros(0, int), 1)[0] < 0.1
 
 
+def peak_mb(work):
+    """What Python allocates at most at once while ``work`` runs, and its result."""
+    tracemalloc.start()
+    try:
+        result = work()
+        return tracemalloc.get_traced_memory()[1] / 1e6, result
+    finally:
+        tracemalloc.stop()
+
+
+def test_terms_are_selected_in_little_memory():
+    # Every second row has label 1 and term 7; all rows have term 5, and term 9 is rare.
+    labels = np.tile([0.0, 1.0], 100)
+    rows = np.concatenate([np.arange(200), np.arange(1, 200, 2), [1, 3]])
+    ids = np.repeat([5, 7, 9], [200, 100, 2])
+    peak, terms = peak_mb(lambda: toxicity.select_terms(rows, ids, labels, 10, 3))
+    assert terms.tolist() == [7] and peak < 3 * 8 * (1 << toxicity.TERM_BITS) / 1e6
+
+
+def test_shingle_frequencies_are_gathered_as_a_byte_each(spark):
+    texts = documents(spark, ["one two three four five six"] * 40 + ["seven eight nine ten eleven"]).select("doc_id", "text")
+    measured = texts.mapInArrow(near_duplicates._measure(5), "doc long, n_shingles long, set long, parity array<long>, part int, counts binary")
+    peak, (classes, frequent) = peak_mb(lambda: near_duplicates.frequency_classes(measured))
+    assert np.bincount(classes).tolist() == [near_duplicates.SLOTS - 3, 1, 0, 0, 0, 2] and frequent == 6
+    assert peak < 5 * near_duplicates.SLOTS / 1e6
+
+
 def test_languages_by_held_out_texts(spark):
     rng = random.Random(7)
     sounds = {"xx": ["ka", "lo", "mi"], "yy": ["sch", "ung", "tz"], "zz": ["é", "ou", "ç"]}  # made-up languages
